@@ -1,0 +1,52 @@
+"""Sales reports match their reference SQL on the sf0.01 tables."""
+
+import pytest
+
+from tests.oracle import assert_same
+from tillwise.plans import sales
+
+WITH_SQL = [
+    "revenue_by_month_channel", "revenue_rollup_category", "top_products_per_category",
+    "top_shoppers_by_spend", "store_running_revenue", "monthly_growth_by_region",
+    "revenue_moving_average_7d", "year_over_year_store", "store_vs_country_average",
+    "staff_sales_performance", "product_margin", "refund_rate_by_category",
+    "guest_vs_member_revenue", "coupon_effect", "shopper_lifetime_value",
+    "pareto_spend_share", "exact_basket_percentiles", "age_band_revenue",
+]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_reference_sql(spark, sf001, name):
+    df = getattr(sales, name)(spark, sf001)
+    assert assert_same(df, getattr(sales, name.upper() + "_SQL"), sf001) > 0
+
+
+def test_approx_quantiles_within_one_percent_of_rank(spark, sf001):
+    """Each approximate percentile has a rank within 1% of n of its exact nearest rank."""
+    import math
+    from collections import defaultdict
+    from tests.oracle import duckdb_rows
+    from tillwise.plans.common import SALES_LINES_SQL
+    _, rows = duckdb_rows("WITH " + SALES_LINES_SQL + """
+        SELECT CAST(date_trunc('month', purchased_at) AS DATE), channel, CAST(net_usd AS DOUBLE)
+        FROM baskets""", sf001)
+    groups = defaultdict(list)
+    for m, c, v in rows:
+        groups[(m, c)].append(v)
+    got = sales.approx_basket_quantiles(spark, sf001).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = sorted(groups[(r.month, r.channel)])
+        n = len(vals)
+        assert r.purchases == n
+        for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(p * n)
+            lo = sum(1 for x in vals if x < v) + 1
+            hi = sum(1 for x in vals if x <= v)
+            assert lo - 0.01 * n <= target + 1e-9 and hi + 0.01 * n >= target - 1e-9
+
+
+def test_sales_on_odd_tables(spark, odd_dir):
+    """Nulls, repeated rows and repeated keys do not break the shared sales pipeline."""
+    df = sales.revenue_by_month_channel(spark, odd_dir)
+    assert assert_same(df, sales.REVENUE_BY_MONTH_CHANNEL_SQL, odd_dir) > 0
