@@ -48,6 +48,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_COLUMNS)
 
 
+def kept_lines(t: Tables) -> DataFrame:
+    """Distinct lines of kept purchases with the purchase's attributes (no currency work)."""
+    kept = kept_purchases(t.purchases).select(
+        "purchase_id", "shopper_id", "store_id", "channel", "purchased_at", "currency")
+    return t.purchase_lines.join(kept, "purchase_id").dropDuplicates(LINE_COLUMNS)
+
+
 def with_usd_rate(df: DataFrame, fx: DataFrame, currency_col: str, day: F.Column,
                   rate_col: str = "usd_per_unit") -> DataFrame:
     """Add ``rate_col``: usd_per_unit of the row's currency on the latest rate date on or before ``day``.
@@ -128,6 +135,10 @@ sales_lines AS (
          CAST(l.quantity * l.unit_price - coalesce(l.discount, 0) AS DECIMAL(18,2)) * k.usd_per_unit AS net_usd
   FROM (SELECT DISTINCT * FROM purchase_lines) l JOIN kept_rated k ON l.purchase_id = k.purchase_id
 ),
+kept_lines AS (
+  SELECT l.*, k.shopper_id, k.store_id, k.channel, k.purchased_at, k.currency
+  FROM (SELECT DISTINCT * FROM purchase_lines) l JOIN kept_purchases k ON l.purchase_id = k.purchase_id
+),
 baskets AS (
   SELECT purchase_id, shopper_id, store_id, staff_id, channel, purchased_at, purchase_date, currency,
          coupon_code, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines,
