@@ -41,18 +41,16 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+    """The checkpoint folder iterative jobs cut their lineage into.
 
-    Iterative jobs cut their lineage there.  The folder must be on storage
-    every executor can reach, so there is no local fallback: a session without
-    the setting is a configuration error.
+    Uses the folder the session already has, else the one the cluster names
+    in ``spark.checkpoint.dir``, else a ``_checkpoints`` folder under the
+    session's warehouse location (shared storage on a cluster).
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir()
 
