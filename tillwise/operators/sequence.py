@@ -71,3 +71,24 @@ def running_count(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     out = local.join(offsets, keys + ["_bkt"], "left")
     return (out.withColumn(out_col, (F.col("_off") + F.col("_local")).cast("int"))
                .drop("_bkt", "_flag", "_local", "_off"))
+
+
+def last_flagged_so_far(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], flag: Column,
+                        carry: Column, bucket: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: ``carry`` of the latest row with ``flag`` at or before this row, per key.
+
+    ``carry`` is usually a struct (time, value).  Rows are ordered ascending
+    by ``order_cols``; ``bucket`` must be non-decreasing in that order.
+    """
+    keys, order_cols = list(keys), list(order_cols)
+    b = df.withColumn("_bkt", bucket).withColumn("_cv", F.when(flag, carry))
+    w_local = (Window.partitionBy(*keys, "_bkt").orderBy(*_asc(order_cols))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = b.withColumn("_lv", F.last("_cv", ignorenulls=True).over(w_local))
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col("_cv").alias("_v"))
+    per_bucket = b.groupBy(*keys, "_bkt").agg(F.max(F.when(F.col("_cv").isNotNull(), packed)).alias("_m"))
+    w_b = (Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_bucket.select(*keys, "_bkt",
+                                F.last(F.col("_m").getField("_v"), ignorenulls=True).over(w_b).alias("_pv"))
+    out = local.join(carried, keys + ["_bkt"], "left")
+    return out.withColumn(out_col, F.coalesce("_lv", "_pv")).drop("_bkt", "_cv", "_lv", "_pv")

@@ -324,6 +324,13 @@ FROM d LEFT JOIN k USING (weekday) GROUP BY 1
 """
 
 
+def _bernoulli_draw(key, fraction: float, seed: int):
+    """True for a fraction of keys, decided by a seeded 64-bit hash of the key alone."""
+    scale = 1 << 40
+    u = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(scale))
+    return u < F.lit(int(fraction * scale))
+
+
 def stratified_purchase_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01,
                                seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of current purchases (each drawn independently).
@@ -333,8 +340,6 @@ def stratified_purchase_sample(spark: SparkSession, base_dir: str, fraction: flo
     is sampled at the same rate without any per-stratum coordination.
     """
     cur = current_purchases(Tables(spark, base_dir).purchases)
-    scale = 1 << 40
-    u = F.pmod(F.xxhash64(F.col("purchase_id"), F.lit(seed)), F.lit(scale))
-    drawn = cur.filter(u < F.lit(int(fraction * scale)))
+    drawn = cur.filter(_bernoulli_draw(F.col("purchase_id"), fraction, seed))
     return drawn.select("purchase_id", lower_trim("channel").alias("channel"), "status",
                         "purchased_at", "total_amount")
