@@ -39,13 +39,23 @@ def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_hits(Tables(spark, base_dir).web_hits)
 
 
-def approx_daily_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors and logged-in shoppers per day (HyperLogLog++, 1% standard error)."""
+def approx_daily_visitors(spark: SparkSession, base_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct visitors and logged-in shoppers per day.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): a sketch per day is
+    built in every task and merged after the shuffle, so memory per group is
+    bounded (at most 2^lg_config_k registers).  Small days are counted exactly
+    (the sketch keeps individual hashes until it fills); large ones have a
+    relative standard error of about 1.04 / sqrt(2^lg_config_k), 0.4% at 16.
+    """
     hits = _hits(spark, base_dir)
+
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")
+
     return hits.groupBy(F.to_date("event_time").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_est"),
-        F.approx_count_distinct("shopper_id", rsd).cast("double").alias("shoppers_est"))
+        F.count(F.lit(1)).alias("hits"), estimate("visitor_id").alias("visitors_est"),
+        estimate("shopper_id").alias("shoppers_est"))
 
 
 def conversion_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
