@@ -35,7 +35,12 @@ def _known_refunds(t: Tables) -> DataFrame:
 def refunds_of_unknown_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refunds naming a purchase_id that the purchase feed never carried."""
     t = Tables(spark, base_dir)
-    return t.refunds.join(t.purchases.select("purchase_id"), "purchase_id", "left_anti")
+    return t.refunds.join(t.purchases.select("purchase_id"), "purchase_id", "left_anti").select(*t.refunds.columns)
+
+
+REFUNDS_OF_UNKNOWN_PURCHASES_SQL = """
+SELECT * FROM refunds WHERE purchase_id NOT IN (SELECT purchase_id FROM purchases)
+"""
 
 
 def refund_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
