@@ -20,7 +20,7 @@ held by a large share of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,32 +74,75 @@ def ordered_positions(df: DataFrame, order: Sequence, group_cols: Sequence[str]
                .drop("_gidx", "_gstart"))
 
 
+def values_at_ranks(df: DataFrame, value_col: str, group_cols: Sequence[str],
+                    ranks: dict[str, tuple[float, Callable[[Column], Column]]],
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact values at given ranks (1-based, ascending) per group, without sorting whole groups.
+
+    ``ranks`` maps an output name to ``(p, rank_of_n)``: the rank is about
+    ``p * n``.  A mergeable quantile sketch (``percentile_approx``, rank error
+    at most n / accuracy) brackets each target rank between the values at
+    ``p -/+ 2 / accuracy``.  A second pass counts the rows below the bracket
+    and ranks only the few values inside it, so no task sorts a whole group
+    and the data is never shuffled whole.  The (group, value) pairs are
+    checkpointed once and every pass reads them.
+    Groups whose bracket misses the rank (tiny groups, where the rounding of
+    ``p * n`` exceeds the margin) are computed exactly with a window
+    restricted to those groups.  Returns group columns, ``n`` and one column
+    per name.
+    """
+    g = list(group_cols)
+    margin = 2.0 / accuracy
+    names = list(ranks)
+    probes = []
+    for name in names:
+        p = ranks[name][0]
+        probes += [max(0.0, p - margin), min(1.0, p + margin)]
+    checkpoint_dir(df.sparkSession)
+    # The (group, value) pairs are read by several passes; materialize them once.
+    data = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull()).checkpoint(eager=True)
+    stats = data.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", probes, accuracy).alias("_q"))
+    n = F.col("n")
+    targets = stats.select(*g, "n", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_name"), ranks[name][1](n).cast("long").alias("_k"),
+                 F.col("_q")[2 * i].alias("_lo"), F.col("_q")[2 * i + 1].alias("_hi"))
+        for i, name in enumerate(names)])).alias("_t")).select(*g, "n", "_t.*")
+    joined = data.join(targets, g)
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    counts = joined.groupBy(*g, "_name").agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
+                                             F.count(F.when(inside, 1)).alias("_m"))
+    checked = targets.join(counts, g + ["_name"]).withColumn(
+        "_ok", (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_m")))
+    good = checked.filter("_ok").select(*g, "_name", "_below")
+    cands = joined.filter(inside).join(good, g + ["_name"])
+    w = Window.partitionBy(*g, "_name").orderBy("_v")
+    picked = (cands.withColumn("_pos", F.col("_below") + F.row_number().over(w))
+              .filter(F.col("_pos") == F.col("_k")).select(*g, "_name", "_v"))
+    failed_groups = checked.filter(~F.col("_ok")).select(*g).distinct()
+    small = data.join(failed_groups, g, "left_semi")
+    wf = Window.partitionBy(*g).orderBy("_v")
+    fallback = (small.withColumn("_pos", F.row_number().over(wf))
+                .join(checked.filter(~F.col("_ok")).select(*g, "_name", "_k"), g)
+                .filter(F.col("_pos") == F.col("_k")).select(*g, "_name", "_v"))
+    values = picked.unionByName(fallback)
+    wide = values.groupBy(*g).agg(*[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in names])
+    return stats.select(*g, "n").join(wide, g)
+
+
 def nearest_rank_percentiles(df: DataFrame, value_col: str, group_cols: Sequence[str],
-                             fractions: dict[str, float]) -> DataFrame:
+                             fractions: dict[str, float], accuracy: int = 10_000) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(p * n).
 
     Returns group columns, ``n`` and one column per entry of ``fractions``.
     """
-    group_cols = list(group_cols)
-    pos = ordered_positions(df.select(*group_cols, value_col), [value_col], group_cols,
-                            out_col="_pos")
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    joined = pos.join(sizes, group_cols)
-    aggs = [F.max(F.when(F.col("_pos") == F.ceil(F.lit(p) * F.col("n")), F.col(value_col))).alias(name)
-            for name, p in fractions.items()]
-    return joined.groupBy(*group_cols, "n").agg(*aggs)
+    ranks = {name: (p, (lambda n, p=p: F.ceil(F.lit(p) * n))) for name, p in fractions.items()}
+    return values_at_ranks(df, value_col, group_cols, ranks, accuracy)
 
 
 def exact_medians(df: DataFrame, value_col: str, group_cols: Sequence[str],
                   out_col: str = "median") -> DataFrame:
     """Exact median per group: the middle value, mean of the two middle ones for even counts."""
-    group_cols = list(group_cols)
-    pos = ordered_positions(df.select(*group_cols, value_col), [value_col], group_cols,
-                            out_col="_pos")
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    joined = pos.join(sizes, group_cols)
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.ceil((F.col("n") + 1) / 2)
-    mid = F.col("_pos").between(lo, hi)
-    return joined.groupBy(*group_cols, "n").agg(
-        F.avg(F.when(mid, F.col(value_col).cast("double"))).alias(out_col))
+    ranks = {"_lo_mid": (0.5, lambda n: F.floor((n + 1) / 2)), "_hi_mid": (0.5, lambda n: F.ceil((n + 1) / 2))}
+    out = values_at_ranks(df, value_col, group_cols, ranks)
+    return out.select(*group_cols, "n", ((F.col("_lo_mid").cast("double") + F.col("_hi_mid").cast("double")) / 2)
+                      .alias(out_col))

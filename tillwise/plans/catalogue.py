@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, line_net
 from tillwise.operators.asof import asof_interval_join, validity_intervals
-from tillwise.operators.sizing import bounded_broadcast
-from tillwise.plans.common import (CURRENT_PURCHASES_SQL, SALES_LINES_SQL, LINE_COLUMNS,
+from tillwise.plans.common import (CURRENT_PURCHASES_SQL, SALES_LINES_SQL, distinct_lines,
                                    current_purchases, kept_lines, with_usd_rate)
 from tillwise.functions.text import lower_trim
 from tillwise.sources.tables import Tables
@@ -50,7 +49,7 @@ WHERE purchase_id NOT IN (SELECT purchase_id FROM purchase_lines)
 
 
 def _line_totals(t: Tables) -> DataFrame:
-    lines = t.purchase_lines.dropDuplicates(LINE_COLUMNS)
+    lines = distinct_lines(t.purchase_lines)
     return lines.groupBy("purchase_id").agg(F.sum(line_net()).cast("decimal(18,2)").alias("lines_total"))
 
 
@@ -188,7 +187,7 @@ def price_in_force_audit(spark: SparkSession, base_dir: str, tolerance: float =
     """Sold lines whose unit price is off the list price in force by more than 5%, or has none."""
     t = Tables(spark, base_dir)
     cur = current_purchases(t.purchases).select("purchase_id", "purchased_at", "currency")
-    lines = t.purchase_lines.join(cur, "purchase_id").dropDuplicates(LINE_COLUMNS)
+    lines = distinct_lines(t.purchase_lines).join(cur, "purchase_id")
     intervals = validity_intervals(t.product_prices.select("product_id", "valid_from", "price"),
                                    ["product_id"], "valid_from")
     priced = asof_interval_join(lines, intervals, ["product_id"], "purchased_at", "valid_from",

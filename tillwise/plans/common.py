@@ -8,9 +8,9 @@
   before the row's date (USD is always 1).
 
 Partitioning: current purchases come out of a window keyed by
-``purchase_id`` and lines join on ``purchase_id``, so the join and the line
-de-duplication after it reuse one hash partitioning: each of the two big
-tables shuffles once.  Per-purchase totals are then aggregated on the same
+``purchase_id``; lines are de-duplicated inside a hash partitioning on
+``purchase_id`` and join on it, so each of the two big tables shuffles once
+and the join adds no exchange.  Per-purchase totals are then aggregated on the same
 key without another shuffle.
 """
 
@@ -23,7 +23,7 @@ from tillwise.functions.money import RATE_TYPE, line_net, to_usd
 from tillwise.functions.text import lower_trim
 from tillwise.operators.asof import carry_forward_daily
 from tillwise.operators.dedupe import latest_per_key
-from tillwise.operators.sizing import bounded_broadcast
+from tillwise.operators.sizing import fits
 from tillwise.sources.tables import Tables
 
 LINE_COLUMNS = ["purchase_id", "line_no", "product_id", "quantity", "unit_price", "discount"]
@@ -44,15 +44,19 @@ def kept_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Purchase lines with resent exact copies counted once."""
-    return lines.dropDuplicates(LINE_COLUMNS)
+    """Purchase lines with resent exact copies counted once, hash-partitioned by purchase_id.
+
+    The de-duplication runs inside the purchase_id partitioning, so a later
+    join or aggregation on purchase_id needs no further shuffle of the lines.
+    """
+    return lines.repartition("purchase_id").dropDuplicates(LINE_COLUMNS)
 
 
 def kept_lines(t: Tables) -> DataFrame:
     """Distinct lines of kept purchases with the purchase's attributes (no currency work)."""
     kept = kept_purchases(t.purchases).select(
         "purchase_id", "shopper_id", "store_id", "channel", "purchased_at", "currency")
-    return t.purchase_lines.join(kept, "purchase_id").dropDuplicates(LINE_COLUMNS)
+    return distinct_lines(t.purchase_lines).join(kept, "purchase_id")
 
 
 def with_usd_rate(df: DataFrame, fx: DataFrame, currency_col: str, day: F.Column,
@@ -64,14 +68,16 @@ def with_usd_rate(df: DataFrame, fx: DataFrame, currency_col: str, day: F.Column
     days), are broadcast behind a size check and probed by an equi-join, so
     the fact side is neither scanned twice nor shuffled.
     """
-    daily = carry_forward_daily(fx, ["currency"], "rate_date", "usd_per_unit")
-    daily = bounded_broadcast(
-        daily.select(F.col("currency").alias("_fx_cur"), F.col("rate_date").alias("_fx_day"),
-                     F.col("usd_per_unit").alias("_fx_rate")), MAX_RATE_ROWS)
-    last = bounded_broadcast(
-        fx.groupBy("currency").agg(F.max("rate_date").alias("_fx_last_day"),
-                                   F.max_by("usd_per_unit", "rate_date").alias("_fx_last_rate"))
-          .withColumnRenamed("currency", "_fx_lcur"), MAX_RATE_ROWS)
+    daily = carry_forward_daily(fx, ["currency"], "rate_date", "usd_per_unit").select(
+        F.col("currency").alias("_fx_cur"), F.col("rate_date").alias("_fx_day"),
+        F.col("usd_per_unit").alias("_fx_rate"))
+    last = (fx.groupBy("currency").agg(F.max("rate_date").alias("_fx_last_day"),
+                                       F.max_by("usd_per_unit", "rate_date").alias("_fx_last_rate"))
+              .withColumnRenamed("currency", "_fx_lcur"))
+    # One check covers both: the last-rate table has one row per currency,
+    # never more than the daily table.
+    if fits(daily, MAX_RATE_ROWS):
+        daily, last = F.broadcast(daily), F.broadcast(last)
     out = df.withColumn("_day", day)
     out = out.join(daily, (out[currency_col] == daily["_fx_cur"]) & (out["_day"] == daily["_fx_day"]), "left")
     out = out.join(last, out[currency_col] == last["_fx_lcur"], "left")
@@ -92,7 +98,7 @@ def sales_lines(t: Tables) -> DataFrame:
     kept = kept_purchases(t.purchases).select(
         "purchase_id", "shopper_id", "store_id", "staff_id", "channel", "status",
         "purchased_at", "currency", "coupon_code", "total_amount")
-    lines = t.purchase_lines.join(kept, "purchase_id").dropDuplicates(LINE_COLUMNS)
+    lines = distinct_lines(t.purchase_lines).join(kept, "purchase_id")
     lines = lines.withColumn("purchase_date", F.to_date("purchased_at"))
     lines = with_usd_rate(lines, t.fx_rates, "currency", F.col("purchase_date"))
     return (lines.withColumn("net", line_net())

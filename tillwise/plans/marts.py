@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import as_double, line_net, to_usd
 from tillwise.functions.text import lower_trim
 from tillwise.operators.sizing import bounded_broadcast
-from tillwise.plans.common import CURRENT_PURCHASES_SQL, LINE_COLUMNS, current_purchases, with_usd_rate
+from tillwise.plans.common import CURRENT_PURCHASES_SQL, current_purchases, distinct_lines, with_usd_rate
 from tillwise.sources.sinks import read_back, table_location, write_table
 from tillwise.sources.tables import Tables
 
@@ -25,7 +25,7 @@ MART_COLUMNS = ["store_id", "sales_date", "purchases", "units", "revenue_local",
 def build_sales_fact(t: Tables) -> DataFrame:
     kept = current_purchases(t.purchases).filter(F.col("status") != "cancelled").select(
         "purchase_id", "purchased_at", "channel", "store_id", "shopper_id", "currency")
-    lines = t.purchase_lines.join(kept, "purchase_id").dropDuplicates(LINE_COLUMNS)
+    lines = distinct_lines(t.purchase_lines).join(kept, "purchase_id")
     products = bounded_broadcast(t.products.select("product_id", "category", "unit_cost"), 1_000_000)
     lines = lines.join(products, "product_id", "left").withColumn("purchase_date", F.to_date("purchased_at"))
     lines = with_usd_rate(lines, t.fx_rates, "currency", F.col("purchase_date"))
@@ -68,7 +68,7 @@ def build_daily_store_sales(t: Tables, dates: DataFrame | None = None) -> DataFr
             .select("purchase_id", "store_id", "currency", F.to_date("purchased_at").alias("sales_date")))
     if dates is not None:
         kept = kept.join(F.broadcast(dates), "sales_date", "left_semi")
-    lines = t.purchase_lines.dropDuplicates(LINE_COLUMNS).select("purchase_id", "quantity", line_net().alias("net"))
+    lines = distinct_lines(t.purchase_lines).select("purchase_id", "quantity", line_net().alias("net"))
     per_purchase = lines.groupBy("purchase_id").agg(F.sum("quantity").alias("units"), F.sum("net").alias("net"))
     joined = kept.join(per_purchase, "purchase_id", "left")
     joined = with_usd_rate(joined, t.fx_rates, "currency", F.col("sales_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import line_net
 from tillwise.functions.text import reason_key
-from tillwise.plans.common import CURRENT_PURCHASES_SQL, LINE_COLUMNS, current_purchases, kept_lines
+from tillwise.plans.common import CURRENT_PURCHASES_SQL, current_purchases, distinct_lines, kept_lines
 from tillwise.sources.tables import Tables
 
 
@@ -48,7 +48,7 @@ def refund_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     per_refund = _known_refunds(t).groupBy("purchase_id").agg(
         F.count(F.lit(1)).alias("refunds"), F.sum("amount").cast("decimal(18,2)").alias("refunded"))
-    paid = (t.purchase_lines.dropDuplicates(LINE_COLUMNS).groupBy("purchase_id")
+    paid = (distinct_lines(t.purchase_lines).groupBy("purchase_id")
             .agg(F.sum(line_net()).cast("decimal(18,2)").alias("paid")))
     status = current_purchases(t.purchases).select("purchase_id", "status")
     out = per_refund.join(status, "purchase_id").join(paid, "purchase_id", "left")
