@@ -92,6 +92,10 @@ def values_at_ranks(df: DataFrame, value_col: str, group_cols: Sequence[str],
     per name.
     """
     g = list(group_cols)
+    if not g:
+        # One group over all rows: a constant key keeps the joins below equi-joins.
+        out = values_at_ranks(df.withColumn("_all", F.lit(0)), value_col, ["_all"], ranks, accuracy)
+        return out.drop("_all")
     margin = 2.0 / accuracy
     names = list(ranks)
     probes = []

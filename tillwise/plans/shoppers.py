@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import as_double
 from tillwise.functions.text import lower_trim, upper_trim
 from tillwise.operators.dedupe import first_per_key
-from tillwise.operators.ranking import exact_medians, ordered_positions
+from tillwise.operators.ranking import exact_medians, values_at_ranks
 from tillwise.operators.sequence import previous_in_order, running_count
 from tillwise.plans.common import (CURRENT_PURCHASES_SQL, SALES_LINES_SQL, current_purchases,
                                    kept_purchases, purchase_baskets, sales_lines)
+from tillwise.session import checkpoint_dir
 from tillwise.sources.tables import Tables
 
 KEPT_SQL = CURRENT_PURCHASES_SQL + """,
@@ -237,11 +238,14 @@ def shopper_identity_resolution(spark: SparkSession, base_dir: str) -> DataFrame
     back to the accounts.
     """
     s = Tables(spark, base_dir).shoppers.select("shopper_id", lower_trim("email").alias("email"))
-    groups = s.filter(F.col("email").isNotNull()).groupBy("email").agg(
-        F.min("shopper_id").alias("person_id"), F.count(F.lit(1)).alias("group_size"))
-    out = s.join(groups, "email", "left")
-    return out.select("shopper_id", F.coalesce("person_id", "shopper_id").alias("person_id"),
-                      F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
+    with_email = s.filter(F.col("email").isNotNull())
+    groups = with_email.groupBy("email").agg(F.min("shopper_id").alias("person_id"),
+                                             F.count(F.lit(1)).alias("group_size"))
+    linked = with_email.join(groups, "email").select("shopper_id", "person_id", "group_size")
+    # Accounts without email stay out of the join (a null key would gather them in one task).
+    alone = s.filter(F.col("email").isNull()).select(
+        "shopper_id", F.col("shopper_id").alias("person_id"), F.lit(1).cast("bigint").alias("group_size"))
+    return linked.unionByName(alone)
 
 
 SHOPPER_IDENTITY_RESOLUTION_SQL = """
@@ -260,24 +264,25 @@ def shopper_rfm_segments(spark: SparkSession, base_dir: str, as_of: str = "2026-
         F.max("purchase_date").alias("last_day"), F.count(F.lit(1)).alias("frequency"),
         F.sum("net_usd").alias("monetary"))
     per = per.withColumn("recency_days", F.date_diff(F.lit(as_of).cast("date"), "last_day").cast("int"))
-    r = ordered_positions(per.select("shopper_id", "recency_days"), [F.col("recency_days").desc()],
-                          tie_cols=["recency_days"], out_col="r_rank")
-    f = ordered_positions(per.select("shopper_id", "frequency"), ["frequency"],
-                          tie_cols=["frequency"], out_col="f_rank")
-    m = ordered_positions(per.select("shopper_id", "monetary"), ["monetary"],
-                          tie_cols=["monetary"], out_col="m_rank")
-    n = per.agg(F.count(F.lit(1)).alias("n"))
-    out = (per.join(r.select("shopper_id", "r_rank"), "shopper_id")
-              .join(f.select("shopper_id", "f_rank"), "shopper_id")
-              .join(m.select("shopper_id", "m_rank"), "shopper_id")
-              .crossJoin(F.broadcast(n)))
-
-    def score(c):
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(c) - 1) / F.col("n"))).cast("int")
-
+    # One row per buying shopper, read four times below: materialize it once.
+    checkpoint_dir(spark)
+    per = per.checkpoint(eager=True)
+    # score = 1 + floor(5 * below / n), below = shoppers strictly worse.  That
+    # equals 1 + the number of quintile cut values x(ceil(s * n / 5)), s = 1..4,
+    # that the value exceeds, so only four exact order statistics per measure
+    # are needed -- no shopper-level ranking.
+    cuts = {f"_c{s}": (s / 5, (lambda n, s=s: F.ceil(F.lit(s) * n / 5))) for s in range(1, 5)}
+    measures = {"r_score": F.lit(0) - F.col("recency_days"), "f_score": F.col("frequency"),
+                "m_score": F.col("monetary")}
+    out = per
+    for score, value in measures.items():
+        q = values_at_ranks(per.select(value.alias("_m")), "_m", [], cuts)
+        q = q.select(*[F.col(c).alias(f"{score}{c}") for c in cuts])
+        out = out.crossJoin(F.broadcast(q)).withColumn(
+            score, (F.lit(1) + sum((value > F.col(f"{score}{c}")).cast("int") for c in cuts)).cast("int"))
+        out = out.drop(*[f"{score}{c}" for c in cuts])
     out = out.select("shopper_id", "recency_days", "frequency", as_double("monetary").alias("monetary_usd"),
-                     score("r_rank").alias("r_score"), score("f_rank").alias("f_score"),
-                     score("m_rank").alias("m_score"))
+                     "r_score", "f_score", "m_score")
     return out.withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                               F.col("m_score").cast("string")))
 
