@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,22 +39,29 @@ def _track_carts(key, batches, state):
     carts, convs = ({}, []) if not state.exists else (json.loads(state.get[0]), json.loads(state.get[1]))
     last_arrival = 0
     for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            last_arrival = max(last_arrival, int(r.arrived_ms))
-            if r.event_type == "add_to_cart":
-                hid = str(int(r.hit_id))
-                if hid not in carts:
-                    shopper = None if pd.isna(r.shopper_id) else int(r.shopper_id)
-                    carts[hid] = [int(r.event_us), shopper, None]
-            else:
-                convs.append(int(r.event_us))
+        if not len(pdf):
+            continue
+        last_arrival = max(last_arrival, int(pdf["arrived_ms"].max()))
+        is_cart = (pdf["event_type"] == "add_to_cart").to_numpy()
+        added = pdf[is_cart]
+        for hid, t, shopper in zip(added["hit_id"], added["event_us"], added["shopper_id"]):
+            hid = str(int(hid))
+            if hid not in carts:
+                carts[hid] = [int(t), None if pd.isna(shopper) else int(shopper), None]
+        convs.extend(int(c) for c in pdf["event_us"][~is_cart])
     convs.sort()
+    conv = np.asarray(convs, dtype=np.int64)
+    ids = list(carts)
+    starts = np.fromiter((carts[h][0] for h in ids), dtype=np.int64, count=len(ids))
+    # A cart converts when some conversion falls in (start, start + window].
+    converted = np.searchsorted(conv, starts + WINDOW_US, "right") > np.searchsorted(conv, starts, "right")
     out = []
-    for hid, (t, shopper, emitted) in carts.items():
-        abandoned = not any(t < c <= t + WINDOW_US for c in convs)
-        if emitted is None or bool(emitted) != abandoned:
-            carts[hid][2] = abandoned
-            out.append((int(hid), key[0], shopper, t, abandoned))
+    for hid, hit in zip(ids, converted):
+        cart = carts[hid]
+        abandoned = not bool(hit)
+        if cart[2] is None or bool(cart[2]) != abandoned:
+            cart[2] = abandoned
+            out.append((int(hid), key[0], cart[1], cart[0], abandoned))
     state.update((json.dumps(carts), json.dumps(convs)))
     state.setTimeoutTimestamp(max(last_arrival, state.getCurrentWatermarkMs()) + RETENTION_MS)
     if out:
@@ -63,9 +71,11 @@ def _track_carts(key, batches, state):
 def run_cart_abandonment(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> None:
     hits = read_feed(spark, source, "web_hits", max_files_per_trigger)
-    hits = (hits.withColumn("_arrived", arrival_time()).withWatermark("_arrived", RETENTION)
-                .dropDuplicatesWithinWatermark(["hit_id"])
-                .filter(F.col("event_type").isin("add_to_cart", "checkout", "purchase")))
+    # Only cart and conversion hits matter; filtering before the de-duplication keeps the
+    # other hit types out of its state (retries of a hit repeat its event type).
+    hits = (hits.filter(F.col("event_type").isin("add_to_cart", "checkout", "purchase"))
+                .withColumn("_arrived", arrival_time()).withWatermark("_arrived", RETENTION)
+                .dropDuplicatesWithinWatermark(["hit_id"]))
     rows = hits.select("visitor_id", "hit_id", "shopper_id", "event_type", "_arrived",
                        micros("event_time").alias("event_us"),
                        (F.unix_micros("_arrived") / 1000).cast("long").alias("arrived_ms"))
@@ -74,6 +84,8 @@ def run_cart_abandonment(spark: SparkSession, source: str, out_dir: str,
     result_path = f"{out_dir}/cart_status"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        # The batch is read three times below; persisting it runs the stateful step once.
+        batch = batch.persist()
         new = batch.withColumn("cart_date", F.to_date(from_micros("event_us")))
         old = read_optional(spark, result_path)
         if old is not None:
@@ -82,7 +94,10 @@ def run_cart_abandonment(spark: SparkSession, source: str, out_dir: str,
                        .join(new.select("hit_id"), "hit_id", "left_anti"))
             new = kept.unionByName(new.select(*kept.columns))
         new = new.checkpoint(eager=True)
-        write_table(new, result_path, partition_by=["cart_date"], replace_partitions=True)
+        # Contiguous date runs per task, so a date is not split into one small file per task.
+        write_table(new.repartitionByRange("cart_date", "hit_id"), result_path, partition_by=["cart_date"],
+                    replace_partitions=True)
+        batch.unpersist()
 
     run_available(statuses.writeStream.outputMode("update").foreachBatch(upsert)
                   .option("checkpointLocation", f"{out_dir}/_checkpoints/carts"))

@@ -71,9 +71,11 @@ def run_daily_revenue(spark: SparkSession, source: str, base_dir: str, out_dir:
     result_path = f"{out_dir}/daily_revenue"
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        d = batch.groupBy("sales_date", "channel").agg(
+        # The summed deltas are read several times below; persisting them runs the stateful step once.
+        summed = batch.groupBy("sales_date", "channel").agg(
             F.sum("d_purchases").alias("d_p"), F.sum(F.col("d_usd").cast("decimal(38,10)")).alias("d_u"),
-            F.sum("d_usd_n").alias("d_n"))
+            F.sum("d_usd_n").alias("d_n")).persist()
+        d = summed
         old = read_optional(spark, result_path)
         if old is not None:
             done = old.filter(F.col("epoch") >= epoch_id).select("sales_date").distinct()
@@ -94,7 +96,10 @@ def run_daily_revenue(spark: SparkSession, source: str, base_dir: str, out_dir:
                               F.col("d_n").alias("usd_n"))
         # Cut the read of the result table from the write over it.
         merged = merged.withColumn("epoch", F.lit(epoch_id).cast("long")).checkpoint(eager=True)
-        write_table(merged, result_path, partition_by=["sales_date"], replace_partitions=True)
+        # Contiguous date runs per task, so each date is written as one file rather than one per task.
+        write_table(merged.repartitionByRange("sales_date", "channel"), result_path, partition_by=["sales_date"],
+                    replace_partitions=True)
+        summed.unpersist()
 
     run_available(deltas.writeStream.outputMode("append").foreachBatch(fold)
                   .option("checkpointLocation", f"{out_dir}/_checkpoints/deltas"))
