@@ -1,0 +1,71 @@
+"""Encoding of whole texts by memorised chunks.
+
+Byte-level BPE never joins a letter and the space after it, so a text can be cut
+before each space and line break that follows another character, and
+a chunk that was met before needs no second encoding.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+BLOCK = 1 << 16
+_ODD_SPACE = re.compile(r"[^\S \n]")
+
+
+class ChunkEncoder:
+    """Encodes texts to token ids, each four little-endian bytes.
+
+    ``encode_new`` gets chunks without a memorised result and returns their ids in
+    order.  A chunk is a space or line break and characters that are neither.  ``encode_rest`` gets
+    a text with other white space, or with runs of it.  ``special`` maps strings to ids that stand for
+    them wherever they occur.  At most ``capacity`` chunks are kept.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], encode_rest: Callable[[str], bytes],
+                 special: dict[str, int], capacity: int = 500_000):
+        self.encode_new, self.encode_rest, self.capacity = encode_new, encode_rest, capacity
+        self.special = {k: v.to_bytes(4, "little") for k, v in special.items()}
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        # White space alone would run into the next chunk.
+        self.known: dict[str, bytes] = {"": encode_rest(" "), "\n": encode_rest("\n")}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        parts: list[tuple[int, bytes | list[str] | str]] = []
+        for row, text in enumerate(texts):
+            for part in self.split.split(text) if self.split and any(s in text for s in self.special) else [text]:
+                if part in self.special:
+                    parts.append((row, self.special[part]))
+                elif "  " in part or "\n\n" in part or "\n " in part or " \n" in part or _ODD_SPACE.search(part):
+                    parts.append((row, self.encode_rest(part)))
+                else:
+                    # "a b\nc" becomes "a", "b", "\nc"; the first chunk has neither space nor break before it
+                    chunks = part.replace("\n", " \n").split(" ")
+                    chunks[0] = "\n" + chunks[0]
+                    parts.append((row, chunks))
+        new = list(set().union(*(p for _, p in parts if isinstance(p, list))).difference(self.known))
+        if new:
+            self.known.update(zip(new, self.encode_new([c if c[:1] == "\n" else " " + c for c in new])))
+        out: list[list[bytes]] = [[] for _ in texts]
+        get = self.known.__getitem__
+        for row, part in parts:
+            # the break that was put before the first chunk is one token
+            out[row].append(b"".join(map(get, part))[4:] if isinstance(part, list) else part)
+        if len(self.known) > self.capacity:
+            for chunk in new:
+                del self.known[chunk]
+        return [b"".join(x) for x in out]
+
+
+def in_groups(texts: list[str | None], characters: int = 2_000_000):
+    """Slices of ``texts`` of about so many characters, nulls as empty texts."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
