@@ -1,0 +1,49 @@
+"""Connected components of a distributed edge list.
+
+Each round sends every node's larger neighbours to its smallest one, then
+every node's smaller neighbours to the smallest of them, until only stars are
+left.  A round is joins and minima over the edges alone, so no task holds the
+neighbours of a node together, and no edge reaches the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.session import checkpoint_dir
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Each (node, neighbour) with the smallest of the node and its neighbours."""
+    least = edges.groupBy(F.col("a").alias("_node")).agg(F.min("b").alias("_least"))
+    return edges.join(least, edges["a"] == least["_node"]).select("a", "b", F.least("a", "_least").alias("least"))
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of ``edges``.
+
+    ``edges`` has two columns of one orderable type; direction, repeats and
+    loops don't matter, and an edge with a null end is no edge.  No edges give no rows.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.toDF("a", "b").filter(F.col("a") != F.col("b"))
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = _signature(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = _to_smallest(large)
+        # the node itself joins its smallest neighbour too
+        pairs = F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")), F.struct("a", F.col("least").alias("b")))
+        edges = small.select(F.explode(pairs).alias("p")).select("p.*").filter("a != b").distinct().checkpoint()
+        after = _signature(edges)
+        if after == before:
+            break
+        before = after
+    centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
