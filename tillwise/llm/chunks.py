@@ -24,7 +24,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]], encode_rest: Callable[[str], bytes],
-                 special: dict[str, int], capacity: int = 500_000):
+                 special: dict[str, int], capacity: int = 300_000):
         self.encode_new, self.encode_rest, self.capacity = encode_new, encode_rest, capacity
         self.special = {k: v.to_bytes(4, "little") for k, v in special.items()}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -58,7 +58,7 @@ class ChunkEncoder:
         return [b"".join(x) for x in out]
 
 
-def in_groups(texts: list[str | None], characters: int = 2_000_000):
+def in_groups(texts: list[str | None], characters: int = 1_000_000):
     """Slices of ``texts`` of about so many characters, nulls as empty texts."""
     group, size = [], 0
     for text in texts:

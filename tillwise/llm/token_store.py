@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tillwise.llm.chunks import ChunkEncoder, in_groups
 
 RANK_BLOCK = 512
-TOKENS_PER_SHARD = 2_000_000
+TOKENS_PER_SHARD = 1_000_000
 END_ID = 2
 
 
@@ -98,9 +98,9 @@ def library_encoder(path: str) -> ChunkEncoder:
 
     def encode_new(chunks: list[str]) -> list[bytes]:
         # Many chunks make one text; each begins at a token that starts with its space or break.
-        texts = ["".join(chunks[i:i + 2000]) for i in range(0, len(chunks), 2000)]
-        found = [np.asarray(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate(found)
+        # The library keeps much beside the ids, so it gets few texts at a time.
+        texts = ("".join(chunks[i:i + 2000]) for i in range(0, len(chunks), 2000))
+        ids = np.concatenate([np.asarray(tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, "<u4") for t in texts])
         at = (np.flatnonzero(starts[ids]) * 4).tolist()
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip(at, [*at[1:], len(raw)])]
