@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import bpe, token_store
 from tillwise.llm.boilerplate import drop_boilerplate
-from tillwise.llm.common import crc32_fold, new_folder, read_documents
+from tillwise.llm.common import MAX_BROADCAST_IDS, crc32_fold, new_folder, read_documents
 from tillwise.llm.decontaminate import find_leaks
 from tillwise.llm.embeddings import near_vectors
 from tillwise.llm.language import identify_language, train_language_models
@@ -25,6 +25,7 @@ from tillwise.llm.pseudonyms import pseudonymise_documents
 from tillwise.llm.secret_scan import ENTROPY, find_secrets
 from tillwise.llm.simhash import near_duplicates
 from tillwise.llm.toxicity import score_toxicity, train_toxicity
+from tillwise.operators.sizing import bounded_broadcast
 
 VOCABULARY = "byte_bpe_50k.json"
 SHINGLE_WORDS = 4
@@ -104,7 +105,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document; one labelled document in four is held out from training."""
     docs, labels = read_documents(spark, base_dir), read_documents(spark, base_dir, "labels")
     held_out = crc32_fold("doc_id", 4) == 2
-    labelled = docs.filter(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    labels = bounded_broadcast(labels.select("doc_id", "toxic"), MAX_BROADCAST_IDS)  # spares the texts a shuffle
+    labelled = docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id")
     scores = score_toxicity(docs, train_toxicity(labelled))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
