@@ -74,3 +74,22 @@ def test_mart_refresh_overwrites_only_changed_dates(spark, sf001):
     after = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("sales_date=")}
     untouched = [d for d in before if d.split("=")[1] not in {str(c) for c in changed}]
     assert untouched and all(before[d] == after[d] for d in untouched)
+
+
+def test_refresh_empties_a_date_whose_only_purchase_is_cancelled(spark, sf001):
+    base, target = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="mart-")
+    for name in ["purchases", "purchase_lines", "fx_rates"]:
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    mart = marts.daily_store_sales_mart(spark, base, target)
+    day = mart.groupBy("sales_date").agg(F.sum("purchases").alias("n")).orderBy("n", "sales_date").first().sales_date
+    changed = tempfile.mkdtemp(prefix="feed-")
+    purchases = spark.read.parquet(os.path.join(base, "purchases.parquet"))
+    cancelled = (purchases.filter(F.to_date("purchased_at") == F.lit(day)).withColumn("status", F.lit("cancelled"))
+                 .withColumn("updated_at", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz")).dropDuplicates(["purchase_id"]))
+    purchases.unionByName(cancelled).write.parquet(os.path.join(changed, "purchases.parquet"))
+    for name in ["purchase_lines", "fx_rates"]:
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(changed, f"{name}.parquet"))
+    refreshed = _rows(marts.refresh_daily_store_sales(spark, changed, target, since="2029-01-01 00:00:00"))
+    assert refreshed and all(day not in r for r in refreshed)
+    assert refreshed == _rows(marts.daily_store_sales_mart(spark, changed, tempfile.mkdtemp(prefix="mart-")))
+    assert refreshed == _rows(marts.daily_store_sales_mart(spark, changed, target))

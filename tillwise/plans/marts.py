@@ -41,8 +41,7 @@ def sales_fact_build(spark: SparkSession, base_dir: str, target_dir: str | None
     """Build the line-level sales fact of non-cancelled current purchases; write it by purchase month."""
     fact = build_sales_fact(Tables(spark, base_dir)).withColumn("purchase_month", F.trunc("purchase_date", "month"))
     path = table_location(spark, "sales_fact", target_dir)
-    write_table(fact.repartitionByRange("purchase_month", "purchase_id"), path, partition_by=["purchase_month"],
-                replace_partitions=True)
+    write_table(fact.repartitionByRange("purchase_month", "purchase_id"), path, partition_by=["purchase_month"])
     return read_back(spark, path, FACT_COLUMNS)
 
 
@@ -88,13 +87,20 @@ def changed_sales_dates(purchases: DataFrame, since) -> DataFrame:
 
 def refresh_daily_store_sales(spark: SparkSession, base_dir: str, target_dir: str | None = None,
                               since=None) -> DataFrame:
-    """Recompute the mart for the dates changed after ``since`` (all dates when None) and overwrite only those."""
+    """Recompute the mart for the dates changed after ``since`` (all dates when None) and overwrite only those.
+
+    A changed date that has no sales left is overwritten with one row of no store
+    and no purchases, which readers of the mart leave out.
+    """
     t = Tables(spark, base_dir)
     dates = None if since is None else changed_sales_dates(t.purchases, since)
     mart = build_daily_store_sales(t, dates)
+    if dates is not None:
+        emptied = dates.join(mart.select("sales_date").distinct(), "sales_date", "left_anti")
+        mart = mart.unionByName(emptied.withColumn("purchases", F.lit(0).cast("bigint")), allowMissingColumns=True)
     path = table_location(spark, "daily_store_sales", target_dir)
-    write_table(mart.repartition("sales_date"), path, partition_by=["sales_date"], replace_partitions=True)
-    return read_back(spark, path, MART_COLUMNS)
+    write_table(mart.repartition("sales_date"), path, partition_by=["sales_date"], replace_partitions=dates is not None)
+    return read_back(spark, path, MART_COLUMNS).filter("purchases > 0")
 
 
 def daily_store_sales_mart(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:

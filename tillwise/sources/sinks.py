@@ -25,9 +25,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # Stated either way, so that a session's default can't leave old partitions in a full rewrite.
+    writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static").parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
