@@ -52,3 +52,10 @@ def test_fuzzy_dedupe_finds_shared_identity(spark, sf001):
     assert pairs
     assert all(r.shopper_a < r.shopper_b and r.score >= 0.7 for r in pairs)
     assert len({(r.shopper_a, r.shopper_b) for r in pairs}) == len(pairs)
+
+
+def test_sets_alike_through_common_products_are_found(spark):
+    """Made-up shoppers who share six products that everybody holds, and one of their own."""
+    rows = [Row(shopper_id=s, product_id=p) for s in range(40) for p in [*range(6), 100 + s]]
+    got = similarity.similar_sets(spark.createDataFrame(rows)).count()
+    assert got >= 0.9 * 40 * 39 / 2

@@ -5,10 +5,9 @@ shopper's set gets ``bands * rows`` min-hashes (a grouped ``min`` over
 hashed products); shoppers sharing all ``rows`` min-hashes of any band
 become candidates, and every candidate pair is verified with its exact
 Jaccard similarity.  A pair with similarity J becomes a candidate with
-probability 1 - (1 - J^rows)^bands (99.9% at J = 0.5 with 3 x 50).  Products
-held by a large share of shoppers (a carrier bag on most baskets) are left
-out of the signatures -- they would otherwise put a large share of shoppers
-into one bucket -- but are kept in the exact similarity.
+probability 1 - (1 - J^rows)^bands (96% at J = 0.5 with 5 x 100).  Bands are
+that long so that a product on most baskets, such as a carrier bag, rarely
+makes two unlike shoppers candidates.
 
 Duplicate accounts: candidate pairs come from blocking keys that are rare by
 construction (phone digits, birth date with the sound of the surname, full
@@ -30,32 +29,23 @@ from tillwise.sources.tables import Tables
 MIN_PRODUCTS = 5
 
 
-def minhash_candidates(pairs: DataFrame, bands: int, rows: int, stop_share: float, seed: int = 17) -> DataFrame:
-    """Candidate pairs (shopper_a < shopper_b) sharing a band of min-hashes."""
-    members = pairs.select("shopper_id").distinct()
-    n_members = members.agg(F.count(F.lit(1)).alias("_m"))
-    freq = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("_f"))
-    stop = freq.crossJoin(F.broadcast(n_members)).filter(F.col("_f") > F.lit(stop_share) * F.col("_m")) \
-               .select("product_id")
-    sig_items = pairs.join(stop, "product_id", "left_anti")
-    # A shopper whose products are all common keeps them all for its signature.
-    covered = sig_items.select("shopper_id").distinct()
-    sig_items = sig_items.unionByName(pairs.join(covered, "shopper_id", "left_anti"))
-    k = bands * rows
-    hashed = sig_items.select("shopper_id", "product_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i"))
-    mins = hashed.groupBy("shopper_id", "i").agg(
-        F.min(F.xxhash64(F.col("product_id"), F.col("i"), F.lit(seed))).alias("m"))
-    band_sig = mins.groupBy("shopper_id", (F.col("i") / rows).cast("int").alias("band")).agg(
-        F.sort_array(F.collect_list(F.struct("i", "m"))).alias("sig"))
-    keyed = band_sig.select("shopper_id", F.xxhash64(F.col("band"), F.col("sig.m")).alias("bucket"))
+def minhash_candidates(sets: DataFrame, bands: int, rows: int, seed: int = 17) -> DataFrame:
+    """Candidate pairs (shopper_a < shopper_b) of ``sets`` (shopper_id, items) sharing a band of min-hashes."""
+    def band(b):
+        mins = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.array_min(
+            F.transform("items", lambda item: F.xxhash64(item, b * rows + r, F.lit(seed)))))
+        return F.xxhash64(b, mins)
+
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)
+    keyed = sets.select("shopper_id", F.explode(buckets).alias("bucket"))
     a = keyed.select("bucket", F.col("shopper_id").alias("shopper_a"))
     b = keyed.select("bucket", F.col("shopper_id").alias("shopper_b"))
     return a.join(b, "bucket").filter(F.col("shopper_a") < F.col("shopper_b")) \
             .select("shopper_a", "shopper_b").distinct()
 
 
-def similar_sets(pairs: DataFrame, threshold: float = 0.5, bands: int = 50, rows: int = 3,
-                 stop_share: float = 0.05, min_items: int = MIN_PRODUCTS) -> DataFrame:
+def similar_sets(pairs: DataFrame, threshold: float = 0.5, bands: int = 100, rows: int = 5,
+                 min_items: int = MIN_PRODUCTS) -> DataFrame:
     """Pairs of keys whose item sets have Jaccard similarity >= ``threshold``.
 
     ``pairs`` holds (shopper_id, product_id); keys with fewer than
@@ -64,8 +54,7 @@ def similar_sets(pairs: DataFrame, threshold: float = 0.5, bands: int = 50, rows
     pairs = pairs.select("shopper_id", "product_id").distinct()
     sets = pairs.groupBy("shopper_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"),
                                            F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_items)
-    pairs = pairs.join(sets.select("shopper_id"), "shopper_id", "left_semi")
-    cand = minhash_candidates(pairs, bands, rows, stop_share)
+    cand = minhash_candidates(sets, bands, rows)
     sa = sets.select(F.col("shopper_id").alias("shopper_a"), F.col("items").alias("ia"))
     sb = sets.select(F.col("shopper_id").alias("shopper_b"), F.col("items").alias("ib"))
     scored = cand.join(sa, "shopper_a").join(sb, "shopper_b")
