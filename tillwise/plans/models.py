@@ -15,19 +15,20 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double
 from tillwise.functions.web import url_path
+from tillwise.operators.ranking import ordered_positions
 from tillwise.plans.common import kept_lines, purchase_baskets, sales_lines
 from tillwise.plans.stock import daily_levels
 from tillwise.plans.web import distinct_hits
+from tillwise.session import checkpoint_dir
 from tillwise.sources.tables import Tables
 
 FEATURES = ["recency_days", "frequency", "log_monetary", "tenure_days", "store_share", "web_share",
             "app_share", "hits_90d", "carts_90d"]
-INT_MAX = 2 ** 31 - 1
 
 
 def _last_day(t: Tables) -> DataFrame:
@@ -80,7 +81,11 @@ def churn_risk_model(spark: SparkSession, base_dir: str, horizon_days: int = 90,
     """
     t = Tables(spark, base_dir)
     data = churn_training_set(t, horizon_days)
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    checkpoint_dir(spark)
+    data = data.checkpoint()  # scaler, fit and test read it
+    # By shopper, so that no recomputation moves one from one part to the other
+    held_out = F.pmod(F.xxhash64("shopper_id", F.lit(seed)), F.lit(5)) == 0
+    train, test = data.filter(~held_out), data.filter(held_out)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
@@ -108,7 +113,7 @@ def shopper_kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, seed
 
 
 def implicit_feedback(t: Tables) -> DataFrame:
-    """(shopper_id, product_id, strength): purchases weigh 3, add-to-cart 2, product page views 1."""
+    """(shopper_id, product_id, strength, bought): purchases weigh 3, add-to-cart 2, product page views 1."""
     bought = kept_lines(t).filter(F.col("shopper_id").isNotNull()).select(
         "shopper_id", "product_id", F.lit(3.0).alias("w"))
     hits = distinct_hits(t.web_hits).filter(F.col("shopper_id").isNotNull() &
@@ -117,20 +122,37 @@ def implicit_feedback(t: Tables) -> DataFrame:
     viewed = hits.select("shopper_id", F.when(product != "", product.cast("long")).alias("product_id"),
                          F.when(F.col("event_type") == "add_to_cart", 2.0).otherwise(1.0).alias("w")) \
                  .filter(F.col("product_id").isNotNull())
-    return bought.unionByName(viewed).groupBy("shopper_id", "product_id").agg(F.sum("w").alias("strength"))
+    return bought.unionByName(viewed).groupBy("shopper_id", "product_id").agg(
+        F.sum("w").alias("strength"), (F.max("w") == 3.0).alias("bought"))
 
 
 def recommend(feedback: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
-    """Top-k products per shopper from implicit feedback with alternating least squares."""
-    ids_ok = F.col("shopper_id").between(0, INT_MAX) & F.col("product_id").between(0, INT_MAX)
-    data = feedback.filter(ids_ok).select(F.col("shopper_id").cast("int").alias("user"),
-                                          F.col("product_id").cast("int").alias("item"), "strength")
+    """Top-k products per shopper that the shopper has not bought yet, from implicit feedback.
+
+    Ids of any size are numbered densely for the factorisation.  A shopper with n
+    bought products needs the best k + n to have k left; shoppers are asked for in groups of
+    like n, so one with many purchases doesn't lengthen the lists of all.
+    """
+    users = ordered_positions(feedback.select("shopper_id").distinct(), ["shopper_id"], out_col="user").withColumn("user", F.col("user").cast("int"))
+    items = ordered_positions(feedback.select("product_id").distinct(), ["product_id"], out_col="item").withColumn("item", F.col("item").cast("int"))
+    data = (feedback.join(users, "shopper_id").join(items, "product_id")
+            .select("user", "item", "strength", "bought").checkpoint())
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=20.0, seed=seed, coldStartStrategy="drop")
-    recs = als.fit(data).recommendForAllUsers(k)
-    out = recs.select(F.col("user").cast("long").alias("shopper_id"), F.posexplode("recommendations"))
-    return out.select("shopper_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                      F.col("col.item").cast("long").alias("product_id"), F.col("col.rating").alias("score"))
+    model = als.fit(data)
+    bought = data.filter("bought").select("user", "item")
+    # Group 0 has bought nothing, group g from 2^(g-1) to 2^g - 1 products.
+    sizes = data.groupBy("user").agg(F.count(F.when(F.col("bought"), 1)).alias("n"))
+    sizes = sizes.select("user", F.ceil(F.log2(F.col("n") + 1)).cast("int").alias("size_group")).checkpoint()
+    found = None
+    for row in sizes.select("size_group").distinct().collect():
+        group = sizes.filter(F.col("size_group") == row.size_group).select("user")
+        recs = model.recommendForUserSubset(group, k + 2 ** row.size_group - 1)
+        recs = recs.select("user", F.explode("recommendations").alias("r")).select("user", "r.item", F.col("r.rating").alias("score"))
+        found = recs if found is None else found.unionByName(recs)
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    new = found.join(bought, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return new.join(users, "user").join(items, "item").select("shopper_id", "rank", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -156,35 +178,34 @@ def stockout_days(t: Tables, share: float = 0.5) -> DataFrame:
 
 
 def forecast_units(units: DataFrame, stockouts: DataFrame, origin: DataFrame, horizon: int = 28,
-                   history_days: int = 56) -> DataFrame:
+                   recent_days: int = 28) -> DataFrame:
     """Weekday-seasonal forecast per (store, category) for ``horizon`` days after ``origin`` (column origin).
 
-    Baseline: mean units on the same weekday over the last ``history_days``
-    days, days without sales counting as zero and stock-out days left out
-    (their sales are censored).  Trend: the last four weeks against the four
-    before, clipped to [0.5, 2].
+    All days from the series' first sale on count, days without sales as zero;
+    stock-out days are left out (their sales are censored).  The level is the daily mean
+    of the last ``recent_days`` (of the whole history if no such day is usable), times the growth of
+    the daily mean of all series together against the ``recent_days`` before.  Each weekday's
+    share of the mean over the history shapes the week.
     """
-    series = units.select("store_id", "category").distinct().crossJoin(F.broadcast(origin))
-    days = series.select("store_id", "category", "origin", F.explode(
-        F.sequence(F.date_sub("origin", history_days - 1), F.col("origin"))).alias("day"))
-    hist = (days.join(units, ["store_id", "category", "day"], "left")
-                .join(stockouts.withColumn("_so", F.lit(True)), ["store_id", "category", "day"], "left")
-                .withColumn("units", F.coalesce("units", F.lit(0.0))))
-    usable = hist.filter(F.col("_so").isNull())
-    base = usable.groupBy("store_id", "category", F.dayofweek("day").alias("dow")).agg(
-        F.avg("units").alias("baseline"), F.count(F.lit(1)).alias("baseline_days"))
-    recent = F.col("day") > F.date_sub("origin", 28)
-    trend = usable.groupBy("store_id", "category").agg(
-        F.sum(F.when(recent, F.col("units"))).alias("_r"), F.sum(F.when(~recent, F.col("units"))).alias("_p"))
-    trend = trend.select("store_id", "category", F.when(F.coalesce("_p", F.lit(0.0)) <= 0, F.lit(1.0))
-                         .otherwise(F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("_r") / F.col("_p"))))
-                         .alias("trend"))
-    future = series.select("store_id", "category", F.explode(
+    keys = ["store_id", "category"]
+    series = units.groupBy(*keys).agg(F.min("day").alias("_first")).crossJoin(F.broadcast(origin)).filter("_first <= origin")
+    days = series.select(*keys, "origin", F.explode(F.sequence("_first", "origin")).alias("day"))
+    hist = (days.join(units, [*keys, "day"], "left")
+                .join(stockouts.withColumn("_so", F.lit(True)), [*keys, "day"], "left")
+                .filter(F.col("_so").isNull()).withColumn("units", F.coalesce("units", F.lit(0.0))))
+    recent = F.when(F.col("day") > F.date_sub("origin", recent_days), F.col("units"))
+    before = F.when(recent.isNull() & (F.col("day") > F.date_sub("origin", 2 * recent_days)), F.col("units"))
+    growth = hist.agg((F.avg(recent) / F.nullif(F.avg(before), F.lit(0.0))).alias("_growth"))
+    level = hist.groupBy(*keys).agg(F.avg("units").alias("_mean"), F.avg(recent).alias("_recent")).crossJoin(F.broadcast(growth))
+    level = level.select(*keys, "_mean", (F.coalesce("_recent", "_mean") * F.coalesce("_growth", F.lit(1.0))).alias("_level"))
+    weekday = hist.groupBy(*keys, F.dayofweek("day").alias("dow")).agg(
+        F.avg("units").alias("_weekday"), F.count(F.lit(1)).alias("baseline_days"))
+    future = series.select(*keys, F.explode(
         F.sequence(F.date_add("origin", 1), F.date_add("origin", horizon))).alias("forecast_date"))
     out = (future.withColumn("dow", F.dayofweek("forecast_date"))
-           .join(base, ["store_id", "category", "dow"], "left").join(trend, ["store_id", "category"], "left"))
-    return out.select("store_id", "category", "forecast_date",
-                      (F.coalesce("baseline", F.lit(0.0)) * F.coalesce("trend", F.lit(1.0))).alias("forecast_units"),
+           .join(weekday, [*keys, "dow"], "left").join(level, keys, "left"))
+    share = F.when(F.col("_mean") > 0, F.coalesce("_weekday", "_mean") / F.col("_mean")).otherwise(1.0)
+    return out.select(*keys, "forecast_date", F.coalesce(F.col("_level") * share, F.lit(0.0)).alias("forecast_units"),
                       F.coalesce("baseline_days", F.lit(0)).cast("int").alias("baseline_days"))
 
 
