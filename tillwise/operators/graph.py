@@ -39,6 +39,8 @@ def walk_to_root(nodes: DataFrame, node_col: str, parent_col: str, max_rounds: i
         finished = [f.checkpoint(eager=True) for f in finished]
         if active.isEmpty():
             break
+    else:
+        raise RuntimeError(f"a chain is longer than max_rounds={max_rounds}")
     out = finished[0]
     for f in finished[1:]:
         out = out.unionByName(f)
@@ -70,4 +72,6 @@ def descendants(edges: DataFrame, parent_col: str, child_col: str, max_rounds: i
             break
         closure = closure.unionByName(new).checkpoint(eager=True)
         frontier = new
+    else:
+        raise RuntimeError(f"a path is longer than max_rounds={max_rounds}")
     return closure

@@ -24,7 +24,7 @@ MAX_REFERENCE_ROWS = 2_000_000
 def products_never_sold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue products that no purchase line names, whatever the purchase's status."""
     t = Tables(spark, base_dir)
-    return t.products.join(t.purchase_lines.select("product_id"), "product_id", "left_anti").select(
+    return t.products.join(t.purchase_lines.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", "category", "launched_on", "discontinued")
 
 

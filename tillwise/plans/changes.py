@@ -16,12 +16,15 @@ redoes the unfinished batches.
 from __future__ import annotations
 
 import hashlib
+import secrets
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import lower_trim, op_kind, upper_trim
 from tillwise.operators.dedupe import latest_per_key
+from tillwise.operators.sizing import bounded_broadcast
 from tillwise.session import output_root
 from tillwise.sources.sinks import read_back, table_location, write_table
 from tillwise.sources.tables import Tables
@@ -191,7 +194,9 @@ def _state_dir(spark: SparkSession, job: str, base_dir: str, target_dir: str | N
 def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
     try:
         return spark.read.schema("version int, batch date").json(log_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -279,10 +284,11 @@ def shopper_erasure(spark: SparkSession, base_dir: str, target_dir: str | None =
     Writes the shopper table without them (and without any email they used),
     purchases and web hits with their
     shopper_id blanked, and an erasure log that identifies each erased
-    shopper only by a SHA-256 of the id.  Returns the per-shopper row counts.
+    shopper only by a SHA-256 of the id and a random key that is kept nowhere.  Returns the per-shopper row counts.
     """
     t = Tables(spark, base_dir)
-    erased = erased_shoppers(t.shopper_changes).withColumn("_erased", F.lit(True))
+    # Broadcast while few: most hits have no shopper and would meet in one task of a shuffle.
+    erased = bounded_broadcast(erased_shoppers(t.shopper_changes).withColumn("_erased", F.lit(True)), 1_000_000)
     purchases, hits = t.purchases, t.web_hits
     p_counts = purchases.join(erased, "shopper_id").groupBy("shopper_id").agg(F.count(F.lit(1)).alias("purchase_rows"))
     h_counts = hits.join(erased, "shopper_id").groupBy("shopper_id").agg(F.count(F.lit(1)).alias("hit_rows"))
@@ -308,7 +314,8 @@ def shopper_erasure(spark: SparkSession, base_dir: str, target_dir: str | None =
     write_table(blank(purchases), table_location(spark, "purchases_erased", target_dir))
     write_table(blank(hits), table_location(spark, "web_hits_erased", target_dir))
     log_path = table_location(spark, "erasure_log", target_dir)
-    log = report.select(F.sha2(F.col("shopper_id").cast("string"), 256).alias("erased_key"),
+    key = secrets.token_hex(32)
+    log = report.select(F.sha2(F.concat_ws(":", F.lit(key), "shopper_id"), 256).alias("erased_key"),
                         "purchase_rows", "hit_rows", F.current_timestamp().alias("erased_at"))
     write_table(log, log_path)
     return report

@@ -202,7 +202,7 @@ FROM shoppers s LEFT JOIN b USING (shopper_id) GROUP BY 1
 def shoppers_without_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shoppers who never appear on any purchase row."""
     t = Tables(spark, base_dir)
-    buyers = t.purchases.select("shopper_id").filter(F.col("shopper_id").isNotNull())
+    buyers = t.purchases.select("shopper_id").filter(F.col("shopper_id").isNotNull()).distinct()
     return t.shoppers.join(buyers, "shopper_id", "left_anti").select(
         "shopper_id", "signup_at", lower_trim("tier").alias("tier"))
 
