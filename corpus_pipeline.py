@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.boilerplate import drop_boilerplate
-from tillwise.llm.bpe import decode_tokens, encode_texts
+from tillwise.llm.bpe import encode_texts
 from tillwise.llm.common import drop_ids, new_folder, read_documents
 from tillwise.llm.decontaminate import find_leaks
 from tillwise.llm.language import UNDETERMINED, identify_language, train_language_models
@@ -45,9 +45,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of every document, whose decoded text has to equal the document's."""
-    path = vocabulary_path()
-    return encode_texts(docs, path).withColumn("n_tokens", F.size("token_ids"))
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document; ``bpe.decode_tokens`` gives the text back."""
+    return encode_texts(docs, vocabulary_path()).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
