@@ -1,111 +1,77 @@
 """Add-to-cart hits with no checkout or purchase by the same visitor within the next hour.
 
-Per visitor, Spark's state store keeps the visitor's carts and conversion
-times (only cart, checkout and purchase hits enter the state).  Every time a
-visitor's hits arrive, the status of each of its carts is re-derived and
-changes are emitted, so a conversion that arrives late flips a cart back to
-converted.  A visitor's state expires once the arrival-time watermark passes
-its last arrival plus the retention period (the lateness the job tolerates).
-Emitted statuses are upserted into the result table by hit id, rewriting only
-the cart dates they touch; a replayed batch writes the same statuses again.
+The state of a visitor is the visitor's carts and conversions (checkouts and purchases),
+kept in two tables that grow by the hits of each micro-batch.  A batch loads
+only the part of them that lies within an hour of its own hits: new carts are compared with all
+conversions there, and the new conversions with the stored carts.  Carts that converted are
+noted by id, so a conversion that arrives months late still counts, and no order of
+arrival changes the result.  A replayed batch replaces its own rows.
+
+Visitors and hours are joined together, so a crawler is spread over as many tasks
+as it has active hours.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tillwise.sources.sinks import write_table
-from tillwise.streaming.common import (arrival_time, feed_path, from_micros, job_dir, micros, read_feed,
-                                       read_optional, run_available)
-
-WINDOW_US = 3600 * 1_000_000
-RETENTION = "7 days"
-RETENTION_MS = 7 * 24 * 3600 * 1000
-OUT_SCHEMA = "hit_id long, visitor_id string, shopper_id long, event_us long, abandoned boolean"
-STATE_SCHEMA = "carts string, convs string"
-COLUMNS = ["hit_id", "visitor_id", "shopper_id", "event_time"]
-
-
-def _track_carts(key, batches, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    carts, convs = ({}, []) if not state.exists else (json.loads(state.get[0]), json.loads(state.get[1]))
-    last_arrival = 0
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        last_arrival = max(last_arrival, int(pdf["arrived_ms"].max()))
-        is_cart = (pdf["event_type"] == "add_to_cart").to_numpy()
-        added = pdf[is_cart]
-        for hid, t, shopper in zip(added["hit_id"], added["event_us"], added["shopper_id"]):
-            hid = str(int(hid))
-            if hid not in carts:
-                carts[hid] = [int(t), None if pd.isna(shopper) else int(shopper), None]
-        convs.extend(int(c) for c in pdf["event_us"][~is_cart])
-    convs.sort()
-    conv = np.asarray(convs, dtype=np.int64)
-    ids = list(carts)
-    starts = np.fromiter((carts[h][0] for h in ids), dtype=np.int64, count=len(ids))
-    # A cart converts when some conversion falls in (start, start + window].
-    converted = np.searchsorted(conv, starts + WINDOW_US, "right") > np.searchsorted(conv, starts, "right")
-    out = []
-    for hid, hit in zip(ids, converted):
-        cart = carts[hid]
-        abandoned = not bool(hit)
-        if cart[2] is None or bool(cart[2]) != abandoned:
-            cart[2] = abandoned
-            out.append((int(hid), key[0], cart[1], cart[0], abandoned))
-    state.update((json.dumps(carts), json.dumps(convs)))
-    state.setTimeoutTimestamp(max(last_arrival, state.getCurrentWatermarkMs()) + RETENTION_MS)
-    if out:
-        yield pd.DataFrame(out, columns=["hit_id", "visitor_id", "shopper_id", "event_us", "abandoned"])
+
+from tillwise.streaming.common import feed_path, job_dir, read_before, read_feed, run_available, write_epoch
+
+CONVERSIONS = ["checkout", "purchase"]
+
+
+def _hour_after(time: F.Column) -> F.Column:
+    return time + F.expr("interval 1 hour")
+
+
+def _hour_before(time: F.Column) -> F.Column:
+    return time - F.expr("interval 1 hour")
+
+
+def _converted(carts: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Ids of the carts that one of the conversions follows within an hour."""
+    # A conversion can follow carts of its own hour and of the hour before.
+    hours = F.explode(F.array(F.date_trunc("hour", "event_time"), F.date_trunc("hour", _hour_before(F.col("event_time")))))
+    after = conversions.select(F.col("visitor_id").alias("_visitor"), F.col("event_time").alias("_time"), hours.alias("_hour"))
+    follows = ((F.col("visitor_id") == F.col("_visitor")) & (F.date_trunc("hour", "event_time") == F.col("_hour"))
+               & (F.col("_time") > F.col("event_time")) & (F.col("_time") <= _hour_after(F.col("event_time"))))
+    return carts.join(after, follows, "left_semi").select("hit_id")
 
 
 def run_cart_abandonment(spark: SparkSession, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> None:
     hits = read_feed(spark, source, "web_hits", max_files_per_trigger)
-    # Only cart and conversion hits matter; filtering before the de-duplication keeps the
-    # other hit types out of its state (retries of a hit repeat its event type).
-    hits = (hits.filter(F.col("event_type").isin("add_to_cart", "checkout", "purchase"))
-                .withColumn("_arrived", arrival_time()).withWatermark("_arrived", RETENTION)
-                .dropDuplicatesWithinWatermark(["hit_id"]))
-    rows = hits.select("visitor_id", "hit_id", "shopper_id", "event_type", "_arrived",
-                       micros("event_time").alias("event_us"),
-                       (F.unix_micros("_arrived") / 1000).cast("long").alias("arrived_ms"))
-    statuses = rows.groupBy("visitor_id").applyInPandasWithState(
-        _track_carts, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    result_path = f"{out_dir}/cart_status"
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        # The batch is read three times below; persisting it runs the stateful step once.
+    hits = (hits.filter(F.col("event_type").isin("add_to_cart", *CONVERSIONS))
+            .select("hit_id", "visitor_id", "shopper_id", "event_type", "event_time"))
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
-        new = batch.withColumn("cart_date", F.to_date(from_micros("event_us")))
-        old = read_optional(spark, result_path)
-        if old is not None:
-            touched = new.select("cart_date").distinct()
-            kept = (old.join(touched, "cart_date", "left_semi")
-                       .join(new.select("hit_id"), "hit_id", "left_anti"))
-            new = kept.unionByName(new.select(*kept.columns))
-        new = new.checkpoint(eager=True)
-        # Contiguous date runs per task, so a date is not split into one small file per task.
-        write_table(new.repartitionByRange("cart_date", "hit_id"), result_path, partition_by=["cart_date"],
-                    replace_partitions=True)
+        carts = batch.filter("event_type = 'add_to_cart'").drop("event_type")
+        conversions = batch.filter(F.col("event_type").isin(*CONVERSIONS)).select("visitor_id", "event_time").distinct()
+        first, last = batch.agg(_hour_before(F.min("event_time")), _hour_after(F.max("event_time"))).first()
+
+        def stored(name: str) -> DataFrame | None:
+            table = read_before(spark, f"{out_dir}/{name}", epoch_id)
+            return None if table is None else table.filter(F.col("event_time").between(F.lit(first), F.lit(last)))
+
+        old_carts, old_conversions = stored("carts"), stored("conversions")
+        converted = _converted(carts, conversions if old_conversions is None else conversions.unionByName(old_conversions))
+        if old_carts is not None:
+            converted = converted.unionByName(_converted(old_carts, conversions))
+        write_epoch(converted.distinct(), f"{out_dir}/converted", epoch_id)
+        # In order of time, so that later batches skip most files by their statistics.
+        write_epoch(carts.repartitionByRange("event_time"), f"{out_dir}/carts", epoch_id)
+        write_epoch(conversions.repartitionByRange("event_time"), f"{out_dir}/conversions", epoch_id)
         batch.unpersist()
 
-    run_available(statuses.writeStream.outputMode("update").foreachBatch(upsert)
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/carts"))
+    run_available(hits.writeStream.foreachBatch(add).option("checkpointLocation", f"{out_dir}/_checkpoints/cart_hits"))
 
 
 def read_abandoned(spark: SparkSession, out_dir: str) -> DataFrame:
-    r = spark.read.parquet(f"{out_dir}/cart_status").filter(F.col("abandoned"))
-    return r.select("hit_id", "visitor_id", "shopper_id", from_micros("event_us").alias("event_time"))
+    """The carts without a conversion so far; retried deliveries of a cart count once."""
+    carts = spark.read.parquet(f"{out_dir}/carts").drop("epoch").dropDuplicates(["hit_id"])
+    return carts.join(spark.read.parquet(f"{out_dir}/converted").select("hit_id"), "hit_id", "left_anti")
 
 
 def stream_cart_abandonment(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:

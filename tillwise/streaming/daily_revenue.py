@@ -1,108 +1,91 @@
 """Daily revenue per channel maintained from the purchase revision stream.
 
-Per purchase, Spark's state store keeps the contribution of its current
-revision.  When a later revision arrives the stateful step emits a
-retraction of the old contribution and the new one, so downstream only sums
-deltas.  Each micro-batch folds its deltas into the result table, rewriting
-just the dates it touches (dynamic partition overwrite).  Every result row
-records the batch that last wrote it; a replayed batch skips the dates it
-already wrote, so deltas are applied exactly once.
+The latest revision of each purchase is kept in a table that grows by what each
+micro-batch changes.  A revision later than the stored one takes the old contribution off its day
+and adds the new one.  The summed differences are folded into the result table, of which only
+the months they touch are rewritten.  Every result row records the batch that last wrote
+it; a replayed batch skips the months it already wrote, so each difference counts once.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillwise.functions.money import to_usd
 from tillwise.functions.text import lower_trim
+from tillwise.operators.dedupe import last_per_key
 from tillwise.plans.common import with_usd_rate
 from tillwise.sources.sinks import write_table
 from tillwise.sources.tables import Tables
-from tillwise.streaming.common import feed_path, job_dir, micros, read_feed, read_optional, run_available
-
-DELTA_SCHEMA = "sales_date date, channel string, d_purchases long, d_usd string, d_usd_n long"
-STATE_SCHEMA = "updated_us long, sales_date date, channel string, kept boolean, usd string"
-COLUMNS = ["sales_date", "channel", "purchases", "revenue_usd"]
-
-
-def _contribution_deltas(key, batches, state):
-    """Emit (-old, +new) contributions when a purchase gets a later revision."""
-    latest = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["updated_us"].idxmax()]
-            if latest is None or row["updated_us"] > latest["updated_us"]:
-                latest = row
-    if latest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= latest["updated_us"]:
-        return
-    out = []
-    if old is not None and old[3]:
-        usd = old[4]
-        out.append((old[1], old[2], -1, None if usd is None else str(-Decimal(usd)), 0 if usd is None else -1))
-    kept = bool(latest["kept"])
-    usd = None if pd.isna(latest["usd"]) else str(latest["usd"])
-    if kept:
-        out.append((latest["sales_date"], latest["channel"], 1, usd, 0 if usd is None else 1))
-    state.update((int(latest["updated_us"]), latest["sales_date"], latest["channel"], kept, usd))
-    if out:
-        yield pd.DataFrame(out, columns=["sales_date", "channel", "d_purchases", "d_usd", "d_usd_n"])
+from tillwise.streaming.common import feed_path, job_dir, read_before, read_feed, read_optional, run_available, write_epoch
+
+USD_TYPE = "decimal(38,10)"
+STATE = ["sales_date", "channel", "kept", "usd"]
+SUMS = ["purchases", "usd", "usd_n"]
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
+    return last_per_key(revisions, ["purchase_id"], ["updated_at"], STATE)
+
+
+def _contributions(revisions: DataFrame, sign: int) -> DataFrame:
+    """What each revision adds to its day (``sign`` 1) or takes off it (-1)."""
+    usd = F.coalesce("usd", F.lit(0).cast(USD_TYPE))
+    return revisions.filter("kept").select(
+        "sales_date", "channel", F.lit(sign).cast("bigint").alias("purchases"), (usd if sign > 0 else -usd).alias("usd"),
+        F.when(F.col("usd").isNull(), 0).otherwise(sign).cast("bigint").alias("usd_n"))
+
+
+def _sum_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sales_date", "channel").agg(*[F.sum(c).cast(USD_TYPE if c == "usd" else "bigint").alias(c) for c in SUMS])
 
 
 def run_daily_revenue(spark: SparkSession, source: str, base_dir: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
     fx = Tables(spark, base_dir).fx_rates
     feed = read_feed(spark, source, "purchases", max_files_per_trigger)
-    feed = with_usd_rate(feed, fx, "currency", F.to_date("purchased_at"))
-    rows = feed.select(
-        "purchase_id", micros("updated_at").alias("updated_us"), F.to_date("purchased_at").alias("sales_date"),
-        lower_trim("channel").alias("channel"),
-        ((F.col("status") != "cancelled") & F.col("total_amount").isNotNull()).alias("kept"),
-        to_usd("total_amount", "usd_per_unit").cast("string").alias("usd"))
-    deltas = rows.groupBy("purchase_id").applyInPandasWithState(
-        _contribution_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    result_path = f"{out_dir}/daily_revenue"
+    result_path, revisions_path = f"{out_dir}/daily_revenue", f"{out_dir}/revisions"
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        # The summed deltas are read several times below; persisting them runs the stateful step once.
-        summed = batch.groupBy("sales_date", "channel").agg(
-            F.sum("d_purchases").alias("d_p"), F.sum(F.col("d_usd").cast("decimal(38,10)")).alias("d_u"),
-            F.sum("d_usd_n").alias("d_n")).persist()
-        d = summed
-        old = read_optional(spark, result_path)
-        if old is not None:
-            done = old.filter(F.col("epoch") >= epoch_id).select("sales_date").distinct()
-            d = d.join(done, "sales_date", "left_anti")
-            touched = d.select("sales_date").distinct()
-            old = old.join(touched, "sales_date", "left_semi")
-            merged = old.join(d, ["sales_date", "channel"], "full")
-            zero = F.lit(0)
-            merged = merged.select(
-                "sales_date", "channel",
-                (F.coalesce("purchases", zero) + F.coalesce("d_p", zero)).alias("purchases"),
-                (F.coalesce("usd", F.lit(0).cast("decimal(38,10)")) + F.coalesce("d_u", F.lit(0).cast("decimal(38,10)")))
-                .cast("decimal(38,10)").alias("usd"),
-                (F.coalesce("usd_n", zero) + F.coalesce("d_n", zero)).alias("usd_n"))
+        rated = with_usd_rate(batch, fx, "currency", F.to_date("purchased_at"))
+        new = _latest(rated.select(
+            "purchase_id", "updated_at", F.to_date("purchased_at").alias("sales_date"), lower_trim("channel").alias("channel"),
+            ((F.col("status") != "cancelled") & F.col("total_amount").isNotNull()).alias("kept"),
+            to_usd("total_amount", "usd_per_unit").cast(USD_TYPE).alias("usd")))
+        stored = read_before(spark, revisions_path, epoch_id)
+        if stored is not None:
+            new = new.persist()
+            first, last = new.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+            stored = stored.filter(F.col("purchase_id").between(F.lit(first), F.lit(last)))
+            old = _latest(stored.join(new.select("purchase_id"), "purchase_id", "left_semi")).persist()
+            known = old.select("purchase_id", F.col("updated_at").alias("_known_at"))
+            later = new.join(known, "purchase_id", "left").filter("_known_at IS NULL OR updated_at > _known_at").drop("_known_at")
         else:
-            merged = d.select("sales_date", "channel", F.col("d_p").alias("purchases"),
-                              F.coalesce("d_u", F.lit(0).cast("decimal(38,10)")).cast("decimal(38,10)").alias("usd"),
-                              F.col("d_n").alias("usd_n"))
-        # Cut the read of the result table from the write over it.
-        merged = merged.withColumn("epoch", F.lit(epoch_id).cast("long")).checkpoint(eager=True)
-        # Contiguous date runs per task, so each date is written as one file rather than one per task.
-        write_table(merged.repartitionByRange("sales_date", "channel"), result_path, partition_by=["sales_date"],
-                    replace_partitions=True)
-        summed.unpersist()
-
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(fold)
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/deltas"))
+            later = new
+        # In order of id, so that later batches skip most files by their statistics.
+        write_epoch(later.repartitionByRange("purchase_id"), revisions_path, epoch_id)
+        later = spark.read.parquet(f"{revisions_path}/epoch={epoch_id}")
+        changes = _contributions(later, 1)
+        if stored is not None:
+            changes = changes.unionByName(_contributions(old.join(later.select("purchase_id"), "purchase_id", "left_semi"), -1))
+        changes = _sum_days(changes).withColumn("sales_month", F.trunc("sales_date", "month"))
+
+        result = read_optional(spark, result_path)
+        if result is not None:
+            done = result.filter(F.col("epoch") >= epoch_id).select("sales_month").distinct()
+            changes = changes.join(done, "sales_month", "left_anti").persist()
+            touched = result.join(changes.select("sales_month").distinct(), "sales_month", "left_semi")
+            changes = _sum_days(touched.select("sales_date", "channel", *SUMS).unionByName(changes.drop("sales_month")))
+            changes = changes.withColumn("sales_month", F.trunc("sales_date", "month"))
+        # The checkpoint cuts the read of the result table from the write over it.
+        changes = changes.withColumn("epoch", F.lit(epoch_id).cast("long")).checkpoint()
+        write_table(changes.repartition("sales_month"), result_path, partition_by=["sales_month"], replace_partitions=True)
+        if stored is not None:
+            new.unpersist()
+            old.unpersist()
+
+    run_available(feed.writeStream.foreachBatch(fold).option("checkpointLocation", f"{out_dir}/_checkpoints/revisions"))
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
