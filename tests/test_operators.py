@@ -75,12 +75,12 @@ def test_last_flagged_matches_brute_force(spark):
 
 def test_positions_and_ranks_match_sorting(spark):
     rng = random.Random(2)
-    vals = [Row(g="big" if i % 3 else "small", k=i, v=rng.choice([1.0, 2.0, 2.0, 3.5, 7.0, rng.random()]))
+    vals = [Row(g="big" if i % 3 else None, k=i, v=rng.choice([1.0, 2.0, 2.0, 3.5, 7.0, rng.random()]))
             for i in range(3000)]
     df = spark.createDataFrame(vals)
     pos = {r.k: r.position for r in ordered_positions(df, ["v", "k"], ["g"]).collect()}
     rank = {r.k: r.position for r in ordered_positions(df, ["v"], ["g"], tie_cols=["v"]).collect()}
-    for g in ["big", "small"]:
+    for g in ["big", None]:
         rs = sorted((r for r in vals if r.g == g), key=lambda r: (r.v, r.k))
         for i, r in enumerate(rs):
             assert pos[r.k] == i + 1
@@ -93,6 +93,7 @@ def test_values_at_ranks_exact_for_big_and_tiny_groups(spark):
     vals = [Row(g="big", v=float(rng.randint(0, 500))) for _ in range(20000)]
     vals += [Row(g=f"t{i}", v=float(rng.randint(0, 9))) for i in range(40) for _ in range(rng.randint(1, 7))]
     vals += [Row(g="t0", v=None)]
+    vals += [Row(g=None, v=float(v)) for v in (3, 1, 2, 2)]
     df = spark.createDataFrame(vals, "g string, v double")
     got = {r.g: r for r in nearest_rank_percentiles(df, "v", ["g"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}).collect()}
     groups = {}

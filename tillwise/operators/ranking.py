@@ -61,92 +61,70 @@ def ordered_positions(df: DataFrame, order: Sequence, group_cols: Sequence[str]
     idx = tagged.join(F.broadcast(offsets), part == F.col("_part")).select(
         *df.columns,
         (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).alias("_gidx"))
+    # Structs with null fields are equal to each other, so rows with null keys survive the joins.
     if group_cols:
-        starts = idx.groupBy(*group_cols).agg(F.min("_gidx").alias("_gstart"))
-        idx = idx.join(starts, group_cols)
+        idx = idx.withColumn("_g", F.struct(*group_cols))
+        idx = idx.join(idx.groupBy("_g").agg(F.min("_gidx").alias("_gstart")), "_g").drop("_g")
     else:
         idx = idx.withColumn("_gstart", F.lit(0).cast("long"))
     if tie_cols is not None:
-        keys = group_cols + list(tie_cols)
-        firsts = idx.groupBy(*keys).agg(F.min("_gidx").alias("_tfirst"))
-        idx = idx.join(firsts, keys, "inner").withColumn("_gidx", F.col("_tfirst")).drop("_tfirst")
+        idx = idx.withColumn("_t", F.struct(*group_cols, *tie_cols))
+        firsts = idx.groupBy("_t").agg(F.min("_gidx").alias("_tfirst"))
+        idx = idx.join(firsts, "_t").withColumn("_gidx", F.col("_tfirst")).drop("_t", "_tfirst")
     return (idx.withColumn(out_col, F.col("_gidx") - F.col("_gstart") + 1)
                .drop("_gidx", "_gstart"))
 
 
 def values_at_ranks(df: DataFrame, value_col: str, group_cols: Sequence[str],
-                    ranks: dict[str, tuple[float, Callable[[Column], Column]]],
-                    accuracy: int = 10_000) -> DataFrame:
+                    ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """Exact values at given ranks (1-based, ascending) per group, without sorting whole groups.
 
-    ``ranks`` maps an output name to ``(p, rank_of_n)``: the rank is about
-    ``p * n``.  A mergeable quantile sketch (``percentile_approx``, rank error
-    at most n / accuracy) brackets each target rank between the values at
-    ``p -/+ 2 / accuracy``.  A second pass counts the rows below the bracket
-    and ranks only the few values inside it, so no task sorts a whole group
-    and the data is never shuffled whole.  The (group, value) pairs are
-    checkpointed once and every pass reads them.
-    Groups whose bracket misses the rank (tiny groups, where the rounding of
-    ``p * n`` exceeds the margin) are computed exactly with a window
-    restricted to those groups.  Returns group columns, ``n`` and one column
-    per name.
+    ``ranks`` maps an output name to the rank as a function of the group's row count.
+    Null values are left out; a null group key is a group.
+
+    Rows are first counted per distinct value, combined map-side, so a value on a
+    third of the rows is a single row from there on.  The distinct values are range-partitioned, which
+    splits a large group over many tasks.  Sums per partition tell which
+    partition holds each rank, and only that one is searched.
+    Returns group columns, ``n`` and one column per name.
     """
-    g = list(group_cols)
-    if not g:
-        # One group over all rows: a constant key keeps the joins below equi-joins.
-        out = values_at_ranks(df.withColumn("_all", F.lit(0)), value_col, ["_all"], ranks, accuracy)
-        return out.drop("_all")
-    margin = 2.0 / accuracy
-    names = list(ranks)
-    probes = []
-    for name in names:
-        p = ranks[name][0]
-        probes += [max(0.0, p - margin), min(1.0, p + margin)]
     checkpoint_dir(df.sparkSession)
-    # The (group, value) pairs are read by several passes; materialize them once.
-    data = df.select(*g, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull()).checkpoint(eager=True)
-    stats = data.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", probes, accuracy).alias("_q"))
-    n = F.col("n")
-    targets = stats.select(*g, "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"), ranks[name][1](n).cast("long").alias("_k"),
-                 F.col("_q")[2 * i].alias("_lo"), F.col("_q")[2 * i + 1].alias("_hi"))
-        for i, name in enumerate(names)])).alias("_t")).select(*g, "n", "_t.*")
-    joined = data.join(targets, g)
-    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    counts = joined.groupBy(*g, "_name").agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
-                                             F.count(F.when(inside, 1)).alias("_m"))
-    checked = targets.join(counts, g + ["_name"]).withColumn(
-        "_ok", (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_m")))
-    good = checked.filter("_ok").select(*g, "_name", "_below")
-    cands = joined.filter(inside).join(good, g + ["_name"])
-    w = Window.partitionBy(*g, "_name").orderBy("_v")
-    picked = (cands.withColumn("_pos", F.col("_below") + F.row_number().over(w))
-              .filter(F.col("_pos") == F.col("_k")).select(*g, "_name", "_v"))
-    failed_groups = checked.filter(~F.col("_ok")).select(*g).distinct()
-    small = data.join(failed_groups, g, "left_semi")
-    wf = Window.partitionBy(*g).orderBy("_v")
-    fallback = (small.withColumn("_pos", F.row_number().over(wf))
-                .join(checked.filter(~F.col("_ok")).select(*g, "_name", "_k"), g)
-                .filter(F.col("_pos") == F.col("_k")).select(*g, "_name", "_v"))
-    values = picked.unionByName(fallback)
-    wide = values.groupBy(*g).agg(*[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in names])
-    return stats.select(*g, "n").join(wide, g)
+    # Structs with null fields are equal to each other, so null group keys survive the joins.
+    group = F.struct(*group_cols, F.lit(0).alias("_all"))
+    values = (df.select(group.alias("_g"), F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id()).checkpoint())
+    # One row per group and partition that holds some of it.
+    parts = values.groupBy("_g", "_part").agg(F.sum("_c").alias("_here"))
+    before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_here").over(before), F.lit(0)))
+    parts = parts.withColumn("n", F.sum("_here").over(Window.partitionBy("_g")))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("_name"), rank(F.col("n")).cast("long").alias("_k"))
+                                 for name, rank in ranks.items()]))
+    targets = parts.select("*", wanted.alias("_t")).select("_g", "_part", "_before", "n", "_t.*")
+    targets = targets.filter((F.col("_k") > F.col("_before")) & (F.col("_k") <= F.col("_before") + F.col("_here")))
+    so_far = Window.partitionBy("_g", "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = values.join(targets, ["_g", "_part"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(so_far))
+    found = found.filter((F.col("_k") <= F.col("_upto")) & (F.col("_k") > F.col("_upto") - F.col("_c")))
+    wide = found.groupBy("_g").agg(F.first("n").alias("n"), *[
+        F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in ranks])
+    return wide.select(*[F.col("_g").getField(c).alias(c) for c in group_cols], "n", *ranks)
 
 
 def nearest_rank_percentiles(df: DataFrame, value_col: str, group_cols: Sequence[str],
-                             fractions: dict[str, float], accuracy: int = 10_000) -> DataFrame:
+                             fractions: dict[str, float]) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(p * n).
 
     Returns group columns, ``n`` and one column per entry of ``fractions``.
     """
-    ranks = {name: (p, (lambda n, p=p: F.ceil(F.lit(p) * n))) for name, p in fractions.items()}
-    return values_at_ranks(df, value_col, group_cols, ranks, accuracy)
+    ranks = {name: (lambda n, p=p: F.ceil(F.lit(p) * n)) for name, p in fractions.items()}
+    return values_at_ranks(df, value_col, group_cols, ranks)
 
 
 def exact_medians(df: DataFrame, value_col: str, group_cols: Sequence[str],
                   out_col: str = "median") -> DataFrame:
     """Exact median per group: the middle value, mean of the two middle ones for even counts."""
-    ranks = {"_lo_mid": (0.5, lambda n: F.floor((n + 1) / 2)), "_hi_mid": (0.5, lambda n: F.ceil((n + 1) / 2))}
+    ranks = {"_lo_mid": lambda n: F.floor((n + 1) / 2), "_hi_mid": lambda n: F.ceil((n + 1) / 2)}
     out = values_at_ranks(df, value_col, group_cols, ranks)
     return out.select(*group_cols, "n", ((F.col("_lo_mid").cast("double") + F.col("_hi_mid").cast("double")) / 2)
                       .alias(out_col))

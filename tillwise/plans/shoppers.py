@@ -271,7 +271,7 @@ def shopper_rfm_segments(spark: SparkSession, base_dir: str, as_of: str = "2026-
     # equals 1 + the number of quintile cut values x(ceil(s * n / 5)), s = 1..4,
     # that the value exceeds, so only four exact order statistics per measure
     # are needed -- no shopper-level ranking.
-    cuts = {f"_c{s}": (s / 5, (lambda n, s=s: F.ceil(F.lit(s) * n / 5))) for s in range(1, 5)}
+    cuts = {f"_c{s}": (lambda n, s=s: F.ceil(F.lit(s) * n / 5)) for s in range(1, 5)}
     measures = {"r_score": F.lit(0) - F.col("recency_days"), "f_score": F.col("frequency"),
                 "m_score": F.col("monetary")}
     out = per
