@@ -3,7 +3,7 @@
 import importlib
 import inspect
 
-MODULES = ["sales", "shoppers", "catalogue", "refunds", "stock", "rates", "org", "web", "ingest", "marts", "changes", "quality"]
+MODULES = ["sales", "shoppers", "catalogue", "refunds", "stock", "rates", "org", "web", "ingest", "marts", "changes", "quality", "purchases", "profiles"]
 
 
 def jobs_with_sql():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, line_net
 from tillwise.operators.asof import asof_interval_join, validity_intervals
+from tillwise.operators.sizing import bounded_broadcast
 from tillwise.plans.common import (CURRENT_PURCHASES_SQL, SALES_LINES_SQL, distinct_lines,
                                    current_purchases, kept_lines, with_usd_rate)
 from tillwise.functions.text import lower_trim
@@ -214,3 +215,36 @@ SELECT *, CAST(unit_price AS DOUBLE) / expected_local AS ratio FROM e
 WHERE CAST(unit_price AS DOUBLE) / expected_local < 0.95 OR CAST(unit_price AS DOUBLE) / expected_local > 1.05
    OR price_usd IS NULL
 """
+
+
+def markdown_effect(spark: SparkSession, base_dir: str, min_cut: float = 0.1, days: int = 28) -> DataFrame:
+    """Units sold in the four weeks before and after each price cut of more than a tenth."""
+    t = Tables(spark, base_dir)
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    prices = t.product_prices.select("product_id", "valid_from", F.lag("price").over(w).alias("prev_price"), "price")
+    cuts = prices.filter(F.col("price") < F.col("prev_price") * F.lit(1 - min_cut).cast("decimal(4,2)"))
+    near = bounded_broadcast(cuts.select(F.col("product_id").alias("_product"), "valid_from"), MAX_REFERENCE_ROWS)
+    sold = kept_lines(t).select("product_id", "purchased_at", "quantity")
+    span = F.expr(f"INTERVAL {days} DAYS")
+    before = F.col("purchased_at") < F.col("valid_from")
+    sold = sold.join(near, (F.col("product_id") == F.col("_product")) & (F.col("purchased_at") >= F.col("valid_from") - span)
+                     & (F.col("purchased_at") < F.col("valid_from") + span))
+    units = sold.groupBy("product_id", "valid_from").agg(F.sum(F.when(before, F.col("quantity"))).alias("b"),
+                                                         F.sum(F.when(~before, F.col("quantity"))).alias("a"))
+    out = cuts.join(units, ["product_id", "valid_from"], "left")
+    out = out.select("product_id", "valid_from", "prev_price", "price", F.coalesce("b", F.lit(0)).cast("bigint").alias("units_before"),
+                     F.coalesce("a", F.lit(0)).cast("bigint").alias("units_after"))
+    return out.withColumn("lift", F.try_divide(F.col("units_after").cast("double"), F.col("units_before").cast("double")))
+
+
+MARKDOWN_EFFECT_SQL = "WITH " + SALES_LINES_SQL + """,
+p AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS prev_price FROM product_prices),
+m AS (SELECT * FROM p WHERE price < prev_price * 0.9),
+u AS (SELECT m.product_id, m.valid_from, sum(quantity) FILTER (WHERE purchased_at < valid_from) AS b,
+             sum(quantity) FILTER (WHERE purchased_at >= valid_from) AS a
+      FROM m JOIN kept_lines l ON l.product_id = m.product_id AND purchased_at >= valid_from - INTERVAL 28 DAYS
+                              AND purchased_at < valid_from + INTERVAL 28 DAYS GROUP BY 1, 2)
+SELECT m.product_id, m.valid_from, prev_price, price, CAST(coalesce(b, 0) AS BIGINT) AS units_before,
+       CAST(coalesce(a, 0) AS BIGINT) AS units_after, CAST(coalesce(a, 0) AS DOUBLE) / nullif(coalesce(b, 0), 0) AS lift
+FROM m LEFT JOIN u ON u.product_id = m.product_id AND u.valid_from = m.valid_from
+"""

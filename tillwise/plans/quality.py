@@ -1,4 +1,4 @@
-"""Column profiles of every raw table: rows, nulls, exact distinct values, repeated rows.
+"""Column profiles of every raw table and checks of the references between them.
 
 One aggregation per table computes every column's null and distinct counts
 together (Spark plans the many distinct counts as one expanded, two-level
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.sources.schemas import SCHEMAS
@@ -54,3 +54,54 @@ def _profile_sql(name: str) -> str:
 
 
 DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in PROFILED_TABLES)
+
+
+# Referenced table and column, and the table and column that refer to it.
+REFERENCES = [
+    ("stores", "store_id", "staff", "store_id"), ("stores", "store_id", "purchases", "store_id"),
+    ("stores", "store_id", "stock_counts", "store_id"),
+    ("staff", "staff_id", "staff", "manager_id"), ("staff", "staff_id", "purchases", "staff_id"),
+    ("products", "product_id", "product_prices", "product_id"), ("products", "product_id", "purchase_lines", "product_id"),
+    ("products", "product_id", "refunds", "product_id"), ("products", "product_id", "stock_counts", "product_id"),
+    ("shoppers", "shopper_id", "shopper_changes", "shopper_id"), ("shoppers", "shopper_id", "purchases", "shopper_id"),
+    ("shoppers", "shopper_id", "web_hits", "shopper_id"),
+    ("purchases", "purchase_id", "purchase_lines", "purchase_id"), ("purchases", "purchase_id", "refunds", "purchase_id"),
+    ("purchases", "purchase_id", "web_hits", "purchase_id"),
+    ("fx_rates", "currency", "stores", "currency"), ("fx_rates", "currency", "purchases", "currency"),
+    ("fx_rates", "currency", "refunds", "currency"),
+]
+
+
+def check_reference(parent: DataFrame, child: DataFrame) -> DataFrame:
+    """One row of counts for the references in ``child`` to ``parent`` (one column each).
+
+    Both sides are reduced to distinct values before the join, so a value on
+    a large share of the rows, or null, is one row there.
+    """
+    keys = child.toDF("_key").groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    known = parent.toDF("_known").filter("_known IS NOT NULL").distinct()
+    joined = keys.join(known, F.col("_key") == F.col("_known"), "left")
+    orphan = F.col("_key").isNotNull() & F.col("_known").isNull()
+
+    def total(rows) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return joined.agg(total(F.lit(True)).alias("rows"), total(F.col("_key").isNull()).alias("null_rows"),
+                      total(orphan).alias("orphan_rows"), F.count(F.when(orphan, 1)).alias("orphan_keys"))
+
+
+def referential_integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct values of every reference between the tables that point nowhere."""
+    t = Tables(spark, base_dir)
+    checks = [check_reference(getattr(t, parent).select(key), getattr(t, child).select(column)).select(
+        F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), "*")
+        for parent, key, child, column in REFERENCES]
+    return reduce(DataFrame.unionByName, checks)
+
+
+REFERENTIAL_INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, count(*) AS rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT {column}) FILTER (WHERE {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_keys
+FROM {child}""" for parent, key, child, column in REFERENCES)

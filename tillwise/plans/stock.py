@@ -8,10 +8,13 @@ most one row per calendar day, so windows per series stay small.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.plans.common import kept_lines
+from tillwise.functions.money import as_double
+from tillwise.plans.common import SALES_LINES_SQL, kept_lines, sales_lines
 from tillwise.sources.sinks import read_back, table_location, write_table
 from tillwise.sources.tables import Tables
 
@@ -110,3 +113,37 @@ SELECT s.*, coalesce(u.units_sold, 0) AS units_sold,
        CASE WHEN avg_on_hand = 0 THEN NULL ELSE coalesce(u.units_sold, 0) / avg_on_hand END AS turnover
 FROM s LEFT JOIN u USING (store_id, product_id)
 """
+
+
+def store_stockout_cost(spark: SparkSession, base_dir: str, first_day: str = "2023-01-01", last_day: str = "2025-12-31") -> DataFrame:
+    """Revenue lost on out-of-stock days per store and category, by the average sales of the other days."""
+    t = Tables(spark, base_dir)
+    days = (date.fromisoformat(last_day) - date.fromisoformat(first_day)).days + 1
+    in_span = F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    out = daily_levels(t.stock_counts).filter("level = 0").select(*SERIES, F.col("count_date").alias("day")).filter(in_span)
+    series = out.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("days_out"))
+    sold = sales_lines(t).select(*SERIES, F.col("purchase_date").alias("day"), "net_usd").filter(in_span)
+    # Summed by day first: what is joined has at most one row for each product, store and day.
+    sold = sold.filter("store_id IS NOT NULL").groupBy(*SERIES, "day").agg(F.sum("net_usd").alias("usd"))
+    sold = sold.join(out, [*SERIES, "day"], "left_anti").groupBy(*SERIES).agg(F.sum("usd").alias("usd"))
+    lost = F.try_divide(as_double("usd"), (F.lit(days) - F.col("days_out")).cast("double")) * F.col("days_out")
+    products = t.products.filter("category IS NOT NULL").select("product_id", "category")
+    return (series.join(sold, SERIES, "left").join(products, "product_id").groupBy("store_id", "category")
+            .agg(F.count(F.lit(1)).alias("products_out"), F.sum("days_out").alias("days_out"),
+                 F.coalesce(F.sum(lost), F.lit(0.0)).alias("lost_usd")))
+
+
+STORE_STOCKOUT_COST_SQL = "WITH " + SALES_LINES_SQL + """,
+lv AS (SELECT store_id, product_id, count_date AS day,
+              arg_max(on_hand, counted_at) FILTER (WHERE on_hand IS NOT NULL) AS level
+       FROM stock_counts WHERE count_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31' GROUP BY 1, 2, 3),
+o AS (SELECT * FROM lv WHERE level = 0),
+s AS (SELECT store_id, product_id, count(*) AS days_out FROM o GROUP BY 1, 2),
+r AS (SELECT store_id, product_id, sum(net_usd) AS usd FROM sales_lines l
+      WHERE purchase_date BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'
+        AND NOT EXISTS (SELECT 1 FROM o WHERE o.store_id = l.store_id AND o.product_id = l.product_id AND o.day = l.purchase_date)
+      GROUP BY 1, 2)
+SELECT s.store_id, p.category, count(*) AS products_out, CAST(sum(days_out) AS BIGINT) AS days_out,
+       coalesce(sum(CAST(usd AS DOUBLE) / (1096 - days_out) * days_out), 0) AS lost_usd
+FROM s LEFT JOIN r USING (store_id, product_id) JOIN products p USING (product_id) GROUP BY 1, 2
+"""

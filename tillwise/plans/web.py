@@ -4,13 +4,13 @@ Retried deliveries repeat a hit exactly, so every report first keeps one row
 per ``hit_id`` (a hash aggregation on the hit key).  One crawler visitor
 holds a large share of all hits: per-visitor counts are grouped aggregates
 (combined map-side), and ordered per-visitor scans -- sessions, last touch --
-run per (visitor, hour) and are stitched across hours by
-:mod:`tillwise.operators.sequence`, so the crawler spreads over many tasks.
+run per (visitor, hour) and are stitched across hours, so the crawler spreads
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, to_usd
@@ -18,7 +18,7 @@ from tillwise.functions.text import empty_to_null, text_key
 from tillwise.functions.web import (payload_ms, payload_struct, referrer_domain, url_path,
                                     url_query_param)
 from tillwise.operators.ranking import nearest_rank_percentiles
-from tillwise.operators.sequence import last_flagged_so_far, previous_in_order, running_count
+from tillwise.operators.sequence import last_flagged_so_far
 from tillwise.plans.common import CURRENT_PURCHASES_SQL, current_purchases, with_usd_rate
 from tillwise.sources.sinks import read_back, table_location, write_table
 from tillwise.sources.tables import Tables
@@ -35,6 +35,10 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
     return hits.dropDuplicates(["hit_id"])
 
 
+def _micros(col: str) -> Column:
+    return F.unix_micros(F.col(col).cast("timestamp"))
+
+
 def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_hits(Tables(spark, base_dir).web_hits)
 
@@ -191,23 +195,41 @@ SELECT event_date, hits, late, very_late, max_delay_s, rows_ - hits AS retried F
 """
 
 
+def _hour_sessions(hits: DataFrame, gap_seconds: int) -> DataFrame:
+    """Hits with ``_hour`` and ``_part``, which counts the idle gaps in the visitor's hour so far."""
+    w = Window.partitionBy("visitor_id", "_hour").orderBy("event_time", "hit_id")
+    h = hits.withColumn("_hour", F.date_trunc("hour", "event_time"))
+    h = h.withColumn("_idle", _micros("event_time") - F.lag(_micros("event_time")).over(w))
+    gaps = F.count(F.when(F.col("_idle") > gap_seconds * 1_000_000, 1))
+    return h.withColumn("_part", gaps.over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_idle")
+
+
+def _number_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``session_no`` to the parts of a visitor's hours, of which an hour has a few at most."""
+    w = Window.partitionBy("visitor_id").orderBy("_hour", "_part")
+    parts = parts.withColumn("_idle", _micros("started_at") - F.lag(_micros("ended_at")).over(w))
+    starts = F.when(F.col("_idle").isNull() | (F.col("_idle") > gap_seconds * 1_000_000), 1)
+    count = F.count(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return parts.withColumn("session_no", count.cast("int")).drop("_idle")
+
+
 def build_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per visitor session: a new session starts after more than ``gap_seconds`` idle."""
-    h = hits.select("visitor_id", "hit_id", "event_time", "event_type", "url")
-    hour = F.date_trunc("hour", "event_time")
-    order = ["event_time", "hit_id"]
-    h = previous_in_order(h, ["visitor_id"], order, ["event_time"], bucket=hour)
-    gap_us = (F.unix_micros(F.col("event_time").cast("timestamp"))
-              - F.unix_micros(F.col("prev_event_time").cast("timestamp")))
-    starts = F.col("prev_event_time").isNull() | (gap_us > gap_seconds * 1_000_000)
-    h = running_count(h, ["visitor_id"], order, starts, bucket=hour, out_col="session_no")
-    first = F.min(F.struct("event_time", "hit_id", url_path("url").alias("path")))
-    return h.groupBy("visitor_id", "session_no").agg(
+    """One row per visitor session: a new session starts after more than ``gap_seconds`` idle.
+
+    Hits are cut and summed up per visitor and hour, in one pass; only these sums are put
+    in order per visitor.
+    """
+    h = _hour_sessions(hits.select("visitor_id", "hit_id", "event_time", "event_type", "url"), gap_seconds)
+    parts = h.groupBy("visitor_id", "_hour", "_part").agg(
         F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(F.col("event_type") == "page_view", 1)).alias("page_views"),
         F.max(F.col("event_type") == "purchase").alias("purchased"),
-        first.getField("path").alias("landing_path"))
+        F.min(F.struct("event_time", "hit_id", url_path("url").alias("path"))).alias("_first"))
+    return _number_sessions(parts, gap_seconds).groupBy("visitor_id", "session_no").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("hits").alias("hits"), F.sum("page_views").alias("page_views"),
+        F.max("purchased").alias("purchased"), F.min("_first").getField("path").alias("landing_path"))
 
 
 def web_sessions_build(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -259,6 +281,42 @@ FROM sessions GROUP BY 1
 """
 
 
+def page_navigation_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Steps from each kind of page to the next page view of the session, or out of the shop."""
+    path = F.coalesce(empty_to_null(url_path("url")), F.lit("/"))
+    page = F.when(path.startswith("/p/"), "product").when(path.startswith("/c/"), "category").otherwise(path)
+    hits = _hits(spark, base_dir).select("visitor_id", "hit_id", "event_time", F.when(F.col("event_type") == "page_view", page).alias("page"))
+    h = _hour_sessions(hits, SESSION_GAP_SECONDS)
+    keys = ["visitor_id", "_hour", "_part"]
+    in_part = Window.partitionBy(*keys).orderBy("event_time", "hit_id")
+    inner = h.filter("page IS NOT NULL").select("visitor_id", F.col("page").alias("from_page"), F.lead("page").over(in_part).alias("to_page"))
+    # The last page of a part leads to the first page of the session's next part that has one.
+    view = F.when(F.col("page").isNotNull(), F.struct("event_time", "hit_id", "page"))
+    parts = h.groupBy(*keys).agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
+                                 F.min(view).alias("_first"), F.max(view).alias("_last"))
+    parts = _number_sessions(parts, SESSION_GAP_SECONDS).filter("_first IS NOT NULL")
+    in_session = Window.partitionBy("visitor_id", "session_no").orderBy("_hour", "_part")
+    outer = parts.select("visitor_id", F.col("_last.page").alias("from_page"),
+                         F.coalesce(F.lead("_first.page").over(in_session), F.lit("(exit)")).alias("to_page"))
+    steps = inner.filter("to_page IS NOT NULL").unionByName(outer)
+    by_visitor = steps.groupBy("visitor_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
+    flow = by_visitor.groupBy("from_page", "to_page").agg(F.sum("n").alias("steps"), F.count("visitor_id").alias("visitors"))
+    return flow.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_page")))
+
+
+PAGE_NAVIGATION_FLOW_SQL = "WITH " + SESSIONS_SQL + """,
+v AS (SELECT visitor_id, session_no, event_time, hit_id,
+             coalesce(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1), ''), '/') AS path
+      FROM n WHERE event_type = 'page_view'),
+p AS (SELECT *, CASE WHEN path LIKE '/p/%' THEN 'product' WHEN path LIKE '/c/%' THEN 'category' ELSE path END AS page FROM v),
+s AS (SELECT visitor_id, page AS from_page, coalesce(lead(page) OVER (PARTITION BY visitor_id, session_no
+                                                                     ORDER BY event_time, hit_id), '(exit)') AS to_page FROM p)
+SELECT from_page, to_page, count(*) AS steps, count(DISTINCT visitor_id) AS visitors,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM s GROUP BY 1, 2
+"""
+
+
 def landing_page_bounce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions and bounce rate (single-hit sessions) per landing path."""
     s = build_sessions(_hits(spark, base_dir))
