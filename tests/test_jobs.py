@@ -2,10 +2,12 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tillwise.plans import changes, ingest, marts
+from tillwise.sources.schemas import SCHEMAS
 
 
 def _rows(df):
@@ -27,6 +29,28 @@ def test_merge_resumes_after_a_stop(spark, sf001):
     assert _rows(changes.read_merged_purchases(spark, state_b)) == full
 
 
+def test_merge_takes_rows_that_come_later_for_a_committed_date(spark, monkeypatch):
+    """Made-up purchases in buckets of ten ids; the second run adds a row to the first date and a new date."""
+    monkeypatch.setattr(changes, "BUCKET_IDS", 10)
+    base, target = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="merge-")
+    schema = SCHEMAS["purchases"]
+
+    def add(*rows):
+        frame = spark.createDataFrame([(i, s, datetime.fromisoformat(t)) for i, s, t in rows], "purchase_id long, status string, updated_at timestamp_ntz")
+        frame.select(*[F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]) \
+            .write.mode("append").parquet(f"{base}/purchases.parquet")
+        state = changes.merge_purchase_batches(spark, base, target, batches_per_commit=1)
+        found = changes.read_merged_purchases(spark, state).collect()
+        return state, sorted((r.purchase_id, r.status, r.batches) for r in found)
+
+    _, first = add((1, "placed", "2024-01-01 10:00"), (1, "placed", "2024-01-01 10:00"), (25, "placed", "2024-01-01 11:00"), (1, "paid", "2024-01-02 09:00"))
+    assert first == [(1, "paid", 2), (25, "placed", 1)]
+    state, second = add((2, "placed", "2024-01-01 12:00"), (1, "cancelled", "2024-01-01 23:00"), (25, "shipped", "2024-01-03 08:00"))
+    assert second == [(1, "paid", 2), (2, "placed", 1), (25, "shipped", 2)]
+    # The last commit touched one bucket only.
+    assert [d for d in os.listdir(f"{state}/purchases/version=4") if d.startswith("bucket")] == ["bucket=2"]
+
+
 def test_purchase_load_rerun_is_idempotent(spark, sf001):
     target = tempfile.mkdtemp(prefix="load-")
     first = _rows(ingest.load_purchases_current(spark, sf001, target))

@@ -1,7 +1,9 @@
 """Similar product sets and duplicate accounts, checked against brute force on built rows."""
 
+import datetime as dt
 import itertools
 import random
+import tempfile
 
 from pyspark.sql import Row
 
@@ -59,3 +61,32 @@ def test_sets_alike_through_common_products_are_found(spark):
     rows = [Row(shopper_id=s, product_id=p) for s in range(40) for p in [*range(6), 100 + s]]
     got = similarity.similar_sets(spark.createDataFrame(rows)).count()
     assert got >= 0.9 * 40 * 39 / 2
+
+
+def test_planted_duplicates_are_found_and_look_alikes_left_alone(spark):
+    """Made-up people: each duplicate keeps one strong identifier, each look-alike shares only weak ones."""
+    rng = random.Random(5)
+    names = ["".join(rng.choice(["ka", "lo", "mi", "ren", "to", "sal"]) for _ in range(3)) for _ in range(60)]
+    people, pairs = [], set()
+
+    def add(first, last, phone, born, city, email):
+        people.append((len(people), email, first, last, phone, born, city))
+        return len(people) - 1
+
+    for i in range(40):
+        first, last, born, city = names[i], names[-1 - i], dt.date(1960 + i, 3, 1 + i % 28), f"City{i % 5}"
+        a = add(first, last, f"+1 555 {1000000 + i}", born, city, f"{i}@example.com")
+        if i % 4 == 0:      # same phone, written differently, and a typing error in the name
+            pairs.add((a, add(first + "e", last, f"1-555-{1000000 + i}", born, None, None)))
+        elif i % 4 == 1:    # same email in other case
+            pairs.add((a, add(first.upper(), last, None, None, None, f" {i}@Example.com ")))
+        elif i % 4 == 2:    # same birth date and city; the surname starts with another sound
+            pairs.add((a, add(first, "x" + last[1:], None, born, city.upper(), None)))
+        else:               # a namesake in the same city, and somebody else of the same household
+            add(first, last, None, dt.date(1999, 1, 1), city, None)
+            add("Quentin", "Zyxw", f"+1 555 {1000000 + i}", None, city, None)
+    folder = tempfile.mkdtemp(prefix="people-")
+    people = spark.createDataFrame(people, "shopper_id long, email string, first_name string, last_name string, phone string, birth_date date, city string")
+    people.write.parquet(f"{folder}/shoppers.parquet")
+    found = {(r.shopper_a, r.shopper_b) for r in similarity.fuzzy_shopper_dedupe(spark, folder).collect()}
+    assert found == pairs

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +34,8 @@ ATTRS = ["email", "city", "tier", "country"]
 SHOPPER_COLUMNS = ["shopper_id", "email", "first_name", "last_name", "phone", "birth_date", "country", "city",
                    "tier", "marketing_opt_in", "signup_at", "last_change_at"]
 HISTORY_COLUMNS = ["shopper_id", "valid_from", "valid_to", "email", "city", "tier", "country", "is_current"]
+# Ids of one bucket of the merged purchases; new purchases have high ids, so a day's revisions touch few buckets.
+BUCKET_IDS = 5_000_000
 MERGE_COLUMNS = ["purchase_id", "status", "updated_at", "total_amount", "batches"]
 
 
@@ -192,68 +195,70 @@ def _state_dir(spark: SparkSession, job: str, base_dir: str, target_dir: str | N
 
 
 def _read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """Committed batches: ``version`` of the table they went into, ``batch`` date and its number of ``rows``."""
     try:
-        return spark.read.schema("version int, batch date").json(log_path)
+        return spark.read.schema("version int, batch date, rows bigint").json(log_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row per purchase: its latest values, and all dates on which it appeared."""
+    latest = rows.groupBy("purchase_id").agg(F.max(F.struct("updated_at", "status", "total_amount")).alias("r"),
+                                             F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"))
+    return latest.select("purchase_id", "r.*", "dates", F.floor(F.col("purchase_id") / BUCKET_IDS).alias("bucket"))
+
+
+def _read_version(spark: SparkSession, state: str, version: int) -> DataFrame:
+    """The merged table as of a version: each bucket as the latest version up to it wrote it."""
+    table = spark.read.parquet(f"{state}/purchases").filter(F.col("version") <= version)
+    newest = table.groupBy("bucket").agg(F.max("version").alias("version"))
+    return table.join(F.broadcast(newest), ["bucket", "version"])
+
+
 def merge_purchase_batches(spark: SparkSession, base_dir: str, target_dir: str | None = None,
-                           batches_per_commit: int | None = None, max_commits: int | None = None) -> str:
+                           batches_per_commit: int = 90, max_commits: int | None = None) -> str:
     """Apply the not yet committed daily batches of the purchase feed to the merge target.
 
-    Batches are the dates of updated_at, applied in date order, ``batches_per_commit``
-    at a time (all pending at once when None).  Returns the state folder.
-    ``max_commits`` stops early, as a crash between commits would.
+    Batches are the dates of updated_at, applied in date order.  A daily run has one;
+    a backlog goes in by ``batches_per_commit`` dates at a time.  Only buckets of
+    purchase ids that a commit touches are written anew.  A committed date that got more rows since is
+    applied again, which changes nothing for the rows that were there.
+    ``max_commits`` stops early, as a crash between commits would.  Returns the state folder.
     """
     state = _state_dir(spark, "purchase_revision_merge", base_dir, target_dir)
     log_path = f"{state}/_commits"
-    feed = Tables(spark, base_dir).purchases.dropDuplicates(["purchase_id", "updated_at"]) \
-        .withColumn("batch", F.to_date("updated_at"))
+    feed = Tables(spark, base_dir).purchases
+    batch = F.to_date("updated_at").alias("batch")
+    pending, version = feed.groupBy(batch).agg(F.count(F.lit(1)).alias("rows")), 0
     log = _read_log(spark, log_path)
-    pending = feed.select("batch").distinct()
-    version = 0
     if log is not None:
-        pending = pending.join(log.select("batch"), "batch", "left_anti")
+        pending = pending.join(log.select("batch", "rows"), ["batch", "rows"], "left_anti")
         version = log.agg(F.max("version")).first()[0] or 0
-    # The list of pending batch dates is metadata (one date per day).
-    dates = [r.batch for r in pending.orderBy("batch").collect()]
-    size = batches_per_commit or max(len(dates), 1)
-    groups = [dates[i:i + size] for i in range(0, len(dates), size)]
-    for n, group in enumerate(groups):
-        if max_commits is not None and n >= max_commits:
-            break
-        new = feed.filter(F.col("batch").isin(group))
-        new_rows = new.groupBy("purchase_id").agg(
-            F.max(F.struct("updated_at", "status", "total_amount")).alias("r"),
-            F.count_distinct("batch").alias("nb"))
-        new_rows = new_rows.select("purchase_id", F.col("r.status").alias("status"),
-                                   F.col("r.updated_at").alias("updated_at"),
-                                   F.col("r.total_amount").alias("total_amount"), F.col("nb").cast("int").alias("batches"))
+    # The list of pending batches is metadata: one row per day.
+    batches = [tuple(r) for r in pending.orderBy("batch").collect()]
+    groups = [batches[i:i + batches_per_commit] for i in range(0, len(batches), batches_per_commit)]
+    for group in groups[:max_commits]:
+        dates = [day for day, _ in group]
+        # The range reaches the scan; the list of dates leaves out what lies between them.
+        new = feed.filter((F.col("updated_at") >= F.lit(dates[0])) & (F.col("updated_at") < F.lit(dates[-1] + timedelta(days=1))))
+        new = new.withColumn("batch", batch).filter(F.col("batch").isin(dates))
+        new = _merged(new.select("purchase_id", "updated_at", "status", "total_amount", F.array("batch").alias("dates")))
         if version > 0:
-            old = spark.read.parquet(f"{state}/v={version}").select(*MERGE_COLUMNS)
-            both = old.unionByName(new_rows)
-            merged = both.groupBy("purchase_id").agg(
-                F.max(F.struct("updated_at", "status", "total_amount")).alias("r"),
-                F.sum("batches").cast("int").alias("batches"))
-            merged = merged.select("purchase_id", F.col("r.status").alias("status"),
-                                   F.col("r.updated_at").alias("updated_at"),
-                                   F.col("r.total_amount").alias("total_amount"), "batches")
-        else:
-            merged = new_rows
+            old = _read_version(spark, state, version).join(new.select("bucket").distinct(), "bucket", "left_semi")
+            new = _merged(old.select("purchase_id", "updated_at", "status", "total_amount", "dates").unionByName(new.drop("bucket")))
         version += 1
-        write_table(merged.select(*MERGE_COLUMNS), f"{state}/v={version}")
-        commit = spark.createDataFrame([(version, d) for d in group], "version int, batch date")
+        write_table(new, f"{state}/purchases/version={version}", partition_by=["bucket"])
+        commit = spark.createDataFrame([(version, *b) for b in group], "version int, batch date, rows bigint")
         commit.coalesce(1).write.mode("append").json(log_path)
     return state
 
 
 def read_merged_purchases(spark: SparkSession, state: str) -> DataFrame:
-    log = _read_log(spark, f"{state}/_commits")
-    version = log.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{state}/v={version}").select(*MERGE_COLUMNS)
+    version = _read_log(spark, f"{state}/_commits").agg(F.max("version")).first()[0]
+    return _read_version(spark, state, version).withColumn("batches", F.size("dates")).select(*MERGE_COLUMNS)
 
 
 def purchase_revision_merge(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ probability 1 - (1 - J^rows)^bands (96% at J = 0.5 with 5 x 100).  Bands are
 that long so that a product on most baskets, such as a carrier bag, rarely
 makes two unlike shoppers candidates.
 
-Duplicate accounts: candidate pairs come from blocking keys that are rare by
-construction (phone digits, birth date with the sound of the surname, full
-name with city, email user name), then each pair is scored on names,
-phone, birth date, city and email.
+Duplicate accounts: pairs are scored on names, phone, birth date, city and email.  By
+the weights, two accounts can only reach the threshold if they share the phone, the
+email, or both birth date and city, so these are the keys that bring candidates together
+and no pair above the threshold is missed.
 """
 
 from __future__ import annotations
@@ -79,7 +79,12 @@ WEIGHTS = {"name": 0.45, "email": 0.35, "phone": 0.3, "bd": 0.2, "city": 0.1}
 
 
 def fuzzy_shopper_dedupe(spark: SparkSession, base_dir: str, min_score: float = 0.7) -> DataFrame:
-    """Pairs of shopper accounts that are probably one person, with a match score and its evidence."""
+    """Pairs of shopper accounts that are probably one person, with a match score and its evidence.
+
+    ``min_score`` must be above what names and one of birth date and city give together.
+    """
+    if min_score <= WEIGHTS["name"] + max(WEIGHTS["bd"], WEIGHTS["city"]):
+        raise ValueError("the candidate keys don't cover so low a score")
     s = Tables(spark, base_dir).shoppers
     placeholder = F.lit("1900-01-01").cast("date")
     p = s.select(
@@ -87,13 +92,10 @@ def fuzzy_shopper_dedupe(spark: SparkSession, base_dir: str, min_score: float =
         lower_trim("city").alias("city"), _digits(F.col("phone")).alias("phone"),
         F.when(F.col("birth_date") != placeholder, F.col("birth_date")).alias("bd"),
         lower_trim("email").alias("email"))
-    p = p.withColumn("user", F.regexp_replace(F.substring_index("email", "@", 1), r"[.+_\-]", ""))
     blocks = [
-        F.when(F.col("phone").isNotNull(), F.concat(F.lit("p:"), F.col("phone"))),
-        F.when(F.col("bd").isNotNull(), F.concat(F.lit("b:"), F.col("bd").cast("string"), F.lit(":"),
-                                                 F.soundex("ln"))),
-        F.when(F.col("city").isNotNull(), F.concat_ws(":", F.lit("n"), "fn", "ln", "city")),
-        F.when(F.length("user") >= 4, F.concat(F.lit("u:"), F.col("user"))),
+        F.concat(F.lit("p:"), "phone"),
+        F.concat(F.lit("e:"), "email"),
+        F.concat(F.lit("b:"), F.col("bd").cast("string"), F.lit(":"), "city"),
     ]
     keyed = reduce(DataFrame.unionByName,
                    [p.select("shopper_id", b.alias("block")).filter(F.col("block").isNotNull()) for b in blocks])
@@ -109,8 +111,8 @@ def fuzzy_shopper_dedupe(spark: SparkSession, base_dir: str, min_score: float =
         longest = F.greatest(F.length(full_a), F.length(full_b))
         return F.when(longest == 0, F.lit(0.0)).otherwise(1 - F.levenshtein(full_a, full_b) / longest)
 
-    same = {c: (F.col(f"a_{c}").isNotNull() & (F.col(f"a_{c}") == F.col(f"b_{c}"))) for c in
-            ["phone", "bd", "city", "email"]}
+    # A value missing on either side is no evidence.
+    same = {c: F.coalesce(F.col(f"a_{c}") == F.col(f"b_{c}"), F.lit(False)) for c in ["phone", "bd", "city", "email"]}
     score = F.least(F.lit(1.0), WEIGHTS["name"] * name_sim("fn", "ln")
                     + sum(WEIGHTS[k] * v.cast("double") for k, v in same.items()))
     evidence = F.concat_ws(",", *[F.when(v, F.lit(k)) for k, v in same.items()])
