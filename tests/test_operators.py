@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tillwise.functions.time import hour_start, micros
 from tillwise.operators.asof import asof_interval_join, carry_forward_daily, validity_intervals
 from tillwise.operators.graph import descendants, walk_to_root
 from tillwise.operators.ranking import nearest_rank_percentiles, ordered_positions
@@ -136,3 +137,17 @@ def test_graph_walks_with_cycles_and_orphans(spark):
     pairs = {(r.ancestor, r.descendant): r.distance for r in descendants(staff, "manager_id", "staff_id").collect()}
     assert pairs[(1, 4)] == 2 and pairs[(1, 2)] == 1 and (5, 5) not in pairs and pairs[(5, 7)] == 1
     assert pairs[(6, 7)] == 2 and pairs[(6, 5)] == 1
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    """Half past two doesn't exist in New York on that day, but in data without a zone it does."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    times = [dt.datetime(2024, 3, 10, 1, 59, 59, 999999), dt.datetime(2024, 3, 10, 2, 30), dt.datetime(1969, 12, 31, 23, 0, 0, 1)]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+        found = {r.t: (r.us, r.h) for r in df.select("t", micros("t").alias("us"), hour_start("t").alias("h")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    epoch = dt.datetime(1970, 1, 1)
+    assert found == {t: ((t - epoch) // dt.timedelta(microseconds=1), t.replace(minute=0, second=0, microsecond=0)) for t in times}

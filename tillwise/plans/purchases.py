@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, to_usd
 from tillwise.functions.text import lower_trim
+from tillwise.functions.time import micros
 from tillwise.operators.ranking import exact_medians
 from tillwise.plans.common import SALES_LINES_SQL, kept_lines, with_usd_rate
 from tillwise.sources.tables import Tables
@@ -38,7 +39,7 @@ def purchase_status_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     """Steps between the statuses of purchases and how long they take, per channel."""
     rows = Tables(spark, base_dir).purchases.select("purchase_id", "channel", "status", "updated_at").distinct()
     w = Window.partitionBy("purchase_id").orderBy("updated_at")
-    took = F.unix_micros(F.col("updated_at").cast("timestamp")) - F.lag(F.unix_micros(F.col("updated_at").cast("timestamp"))).over(w)
+    took = micros("updated_at") - F.lag(micros("updated_at")).over(w)
     steps = rows.select("purchase_id", lower_trim("channel").alias("channel"), F.lag("status").over(w).alias("from_status"),
                         F.col("status").alias("to_status"), took.alias("took")).filter("took IS NOT NULL")
     keys = ["channel", "from_status", "to_status"]

@@ -10,11 +10,12 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double, to_usd
 from tillwise.functions.text import empty_to_null, text_key
+from tillwise.functions.time import hour_start, micros
 from tillwise.functions.web import (payload_ms, payload_struct, referrer_domain, url_path,
                                     url_query_param)
 from tillwise.operators.ranking import nearest_rank_percentiles
@@ -35,10 +36,6 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
     return hits.dropDuplicates(["hit_id"])
 
 
-def _micros(col: str) -> Column:
-    return F.unix_micros(F.col(col).cast("timestamp"))
-
-
 def _hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_hits(Tables(spark, base_dir).web_hits)
 
@@ -118,7 +115,7 @@ def bot_visitor_detection(spark: SparkSession, base_dir: str, max_hits_per_hour:
     """Visitors flagged as automated by user agent or by more than 500 hits in one clock hour."""
     hits = _hits(spark, base_dir)
     agent_bot = F.lower("user_agent").rlike("bot|crawler|spider")
-    per_hour = hits.groupBy("visitor_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+    per_hour = hits.groupBy("visitor_id", hour_start("event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.max(agent_bot.cast("int")).alias("bot_agent"))
     per = per_hour.groupBy("visitor_id").agg(
         F.sum("n").alias("hits"), F.max("n").alias("max_hits_per_hour"),
@@ -172,7 +169,7 @@ FROM f LEFT JOIN c USING (visitor_id) GROUP BY 1
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event date: hits, late and very late deliveries, worst delay and retried rows."""
     raw = Tables(spark, base_dir).web_hits
-    delay_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp"))
+    delay_us = micros("received_at") - micros("event_time")
     hits = distinct_hits(raw).withColumn("_d", delay_us)
     per = hits.groupBy(F.to_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("hits"),
@@ -198,8 +195,8 @@ SELECT event_date, hits, late, very_late, max_delay_s, rows_ - hits AS retried F
 def _hour_sessions(hits: DataFrame, gap_seconds: int) -> DataFrame:
     """Hits with ``_hour`` and ``_part``, which counts the idle gaps in the visitor's hour so far."""
     w = Window.partitionBy("visitor_id", "_hour").orderBy("event_time", "hit_id")
-    h = hits.withColumn("_hour", F.date_trunc("hour", "event_time"))
-    h = h.withColumn("_idle", _micros("event_time") - F.lag(_micros("event_time")).over(w))
+    h = hits.withColumn("_hour", hour_start("event_time"))
+    h = h.withColumn("_idle", micros("event_time") - F.lag(micros("event_time")).over(w))
     gaps = F.count(F.when(F.col("_idle") > gap_seconds * 1_000_000, 1))
     return h.withColumn("_part", gaps.over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_idle")
 
@@ -207,7 +204,7 @@ def _hour_sessions(hits: DataFrame, gap_seconds: int) -> DataFrame:
 def _number_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
     """Add ``session_no`` to the parts of a visitor's hours, of which an hour has a few at most."""
     w = Window.partitionBy("visitor_id").orderBy("_hour", "_part")
-    parts = parts.withColumn("_idle", _micros("started_at") - F.lag(_micros("ended_at")).over(w))
+    parts = parts.withColumn("_idle", micros("started_at") - F.lag(micros("ended_at")).over(w))
     starts = F.when(F.col("_idle").isNull() | (F.col("_idle") > gap_seconds * 1_000_000), 1)
     count = F.count(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return parts.withColumn("session_no", count.cast("int")).drop("_idle")
@@ -259,8 +256,7 @@ WEB_SESSIONS_BUILD_SQL = "WITH " + SESSIONS_SQL + " SELECT * FROM sessions"
 def session_stats_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly session counts, depth, duration and conversion."""
     s = build_sessions(_hits(spark, base_dir))
-    dur_us = (F.unix_micros(F.col("ended_at").cast("timestamp"))
-              - F.unix_micros(F.col("started_at").cast("timestamp")))
+    dur_us = micros("ended_at") - micros("started_at")
     per = s.groupBy(F.trunc("started_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("hits").alias("_hits"), F.sum(dur_us).alias("_dur"),
         F.count(F.when(F.col("hits") == 1, 1)).alias("_single"),
@@ -393,7 +389,7 @@ def last_touch_attribution(spark: SparkSession, base_dir: str, window_days: int
     stream = tagged.unionByName(probes)
     carried = last_flagged_so_far(stream, ["visitor_id"], ["event_time", "kind", "hit_id"],
                                   F.col("kind") == 0, F.struct("event_time", "src"),
-                                  F.date_trunc("hour", "event_time"), "touch")
+                                  hour_start("event_time"), "touch")
     credited = carried.filter(F.col("kind") == 1)
     in_window = F.col("touch.event_time") >= F.col("event_time") - F.expr(f"INTERVAL {window_days} DAYS")
     credited = credited.withColumn("source", F.when(F.col("touch").isNotNull() & in_window, F.col("touch.src"))

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to their rows any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives in RocksDB on local disk rather than the JVM heap, and each
     # commit uploads only a changelog; a checkpoint keeps the provider it was started with.
     "spark.sql.streaming.stateStore.providerClass":
@@ -55,7 +57,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    path = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/_checkpoints"
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = f"{output_root(spark)}/_checkpoints"
+        if not spark.sparkContext.master.startswith("local") and path.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir()
 

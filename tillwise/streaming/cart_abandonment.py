@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.time import hour_start
 from tillwise.streaming.common import feed_path, job_dir, read_before, read_feed, run_available, write_epoch
 
 CONVERSIONS = ["checkout", "purchase"]
@@ -32,9 +33,9 @@ def _hour_before(time: F.Column) -> F.Column:
 def _converted(carts: DataFrame, conversions: DataFrame) -> DataFrame:
     """Ids of the carts that one of the conversions follows within an hour."""
     # A conversion can follow carts of its own hour and of the hour before.
-    hours = F.explode(F.array(F.date_trunc("hour", "event_time"), F.date_trunc("hour", _hour_before(F.col("event_time")))))
+    hours = F.explode(F.array(hour_start("event_time"), hour_start(_hour_before(F.col("event_time")))))
     after = conversions.select(F.col("visitor_id").alias("_visitor"), F.col("event_time").alias("_time"), hours.alias("_hour"))
-    follows = ((F.col("visitor_id") == F.col("_visitor")) & (F.date_trunc("hour", "event_time") == F.col("_hour"))
+    follows = ((F.col("visitor_id") == F.col("_visitor")) & (hour_start("event_time") == F.col("_hour"))
                & (F.col("_time") > F.col("event_time")) & (F.col("_time") <= _hour_after(F.col("event_time"))))
     return carts.join(after, follows, "left_semi").select("hit_id")
 

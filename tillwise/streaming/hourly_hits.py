@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.streaming.common import feed_path, job_dir, micros, read_before, read_feed, run_available, write_epoch
+from tillwise.functions.time import hour_start, micros
+from tillwise.streaming.common import feed_path, job_dir, read_before, read_feed, run_available, write_epoch
 
 LATE_AFTER_SECONDS = 2 * 3600
 COLUMNS = ["window_start", "event_type", "hits", "late_hits"]
@@ -37,7 +38,7 @@ def run_hourly_hits(spark: SparkSession, source: str, out_dir: str, max_files_pe
         batch = batch.persist()
         new = _not_stored(batch, read_before(spark, f"{out_dir}/seen_hits", epoch_id)).dropDuplicates(["hit_id"]).persist()
         late = _late()
-        counts = new.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "event_type").agg(
+        counts = new.groupBy(hour_start("event_time").alias("window_start"), "event_type").agg(
             F.count(F.when(~late, 1)).alias("hits"), F.count(F.when(late, 1)).alias("late_hits"))
         write_epoch(counts, f"{out_dir}/hourly_counts", epoch_id)
         write_epoch(new.filter(late), f"{out_dir}/late_hits", epoch_id)
