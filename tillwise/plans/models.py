@@ -102,7 +102,8 @@ def shopper_kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, seed
     """Behavioural segments of buying shoppers (k-means on spend, frequency, recency and channel mix)."""
     t = Tables(spark, base_dir)
     now = _last_day(t).select(F.date_add("last_day", 1).alias("as_of"))
-    feats = shopper_features(t, now).withColumn("log_frequency", F.log1p("frequency"))
+    checkpoint_dir(spark)
+    feats = shopper_features(t, now).withColumn("log_frequency", F.log1p("frequency")).checkpoint()  # scaler, fit and scoring read it
     cols = ["recency_days", "log_frequency", "log_monetary", "store_share", "web_share", "app_share"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
