@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
@@ -15,3 +16,26 @@ def test_stages_keep_the_columns_and_filter_in_turn(spark, folder):
         assert docs.columns == columns and 0 < docs.count() <= before
         before = docs.count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, base_dir).count() == before
+
+
+def test_one_full_copy_of_a_large_group_survives(spark):
+    # Made-up texts: 60 exact copies, 60 copies that differ in a word, and 100 other pages of one source
+    rng = np.random.default_rng(6)
+
+    def story():
+        return [" ".join("".join(rng.choice(list("abcdeiou"), 5)) for _ in range(40)) for _ in range(8)]
+
+    exact, near, texts = "\n".join(story()), story(), []
+    texts += [exact] * 60
+    for i in range(60):
+        lines = list(near)
+        lines[i % 8] += f" word{i}"
+        texts.append("\n".join(lines))
+    texts += ["\n".join(["Menu", *story()]) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t, "xx", "site", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, "").checkpoint()
+    kept = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert kept[0] == exact and kept[60] == texts[60]
+    assert sorted(kept) == [0, 60, *range(120, 220)] and not any("Menu" in t for t in kept.values())

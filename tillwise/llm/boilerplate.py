@@ -2,6 +2,8 @@
 
 For each host, the pages containing a line are divided by all pages of the
 host.  Lines above a ratio are navigation, notices and banners, and go.
+Exact and near copies of a page count as one page, so a document that was
+copied often keeps its lines, however many copies there are.
 """
 
 from __future__ import annotations
@@ -9,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.components import connected_components
+from tillwise.llm.simhash import fingerprints, links
 from tillwise.operators.sizing import bounded_broadcast
+from tillwise.session import checkpoint_dir
 
 # One row holds the line hashes of a host: some hundred bytes.
 MAX_BROADCAST_HOSTS = 100_000
+# A fingerprint and its group take 16 bytes.
+MAX_BROADCAST_PRINTS = 1_000_000
+# Fingerprints that differ in so many bits at most belong to copies.
+COPY_DISTANCE = 4
 
 
 def _lines(text: Column) -> Column:
@@ -23,20 +32,30 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def distinct_pages(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """``host``, ``copies`` (the group of near copies) and ``keys`` (hashes of the lines) of each page that differs in them."""
+    checkpoint_dir(docs.sparkSession)
+    keys = F.array_distinct(F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), _key))
+    pages = docs.select(F.struct(F.col(host_col).alias("host"), keys.alias("keys")).alias("page"), F.col(text_col).alias("text"))
+    pages = fingerprints(pages, "page", "text").select("page.*", "simhash").distinct().checkpoint()
+    groups = bounded_broadcast(connected_components(links(pages.select("simhash").distinct(), COPY_DISTANCE)), MAX_BROADCAST_PRINTS)
+    return (pages.join(groups, pages["simhash"] == groups["node"], "left")
+            .select("host", F.coalesce("component", "simhash").alias("copies"), "keys"))
+
+
 def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
                       max_ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
     """Boilerplate of each host: ``host``, ``line_key``, ``pages`` with the line, ``ratio``.
 
     A line counts once for each page, without the spaces around it; blank lines
-    don't count.  It is boilerplate if more than ``max_ratio`` of the host's
+    don't count, and all near copies of a page are one page.  It is boilerplate if more than ``max_ratio`` of the host's
     pages, and at least ``min_pages`` of them, contain it.  Pages without a host
     form one group.  Counts are combined before the shuffle, so a host or
     a line with a large share of the corpus is no hot spot.
     """
-    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"))
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
-    keys = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _key))
-    lines = (pages.select("host", F.explode(keys).alias("line_key"))
+    pages = distinct_pages(docs, host_col, text_col)
+    totals = pages.select("host", "copies").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    lines = (pages.select("host", "copies", F.explode("keys").alias("line_key")).distinct()
              .groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("pages"))
              .filter(F.col("pages") >= min_pages))
     totals = bounded_broadcast(totals.withColumnRenamed("host", "_host"), MAX_BROADCAST_HOSTS)
