@@ -44,7 +44,7 @@ def distinct_pages(docs: DataFrame, host_col: str = "source", text_col: str = "t
 
 
 def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                      max_ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
+                      max_ratio: float = 0.005, min_pages: int = 5) -> DataFrame:
     """Boilerplate of each host: ``host``, ``line_key``, ``pages`` with the line, ``ratio``.
 
     A line counts once for each page, without the spaces around it; blank lines
@@ -65,7 +65,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                     max_ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
+                     max_ratio: float = 0.005, min_pages: int = 5) -> DataFrame:
     """``docs`` with ``text_col`` freed of its host's boilerplate lines, plus ``lines_dropped``.
 
     All rows and columns stay; a column named ``lines_dropped`` is replaced.  A
