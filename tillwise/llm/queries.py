@@ -11,6 +11,7 @@ import secrets
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillwise.llm.common import MAX_BROADCAST_IDS, crc32_fold, new_folder, read_
 from tillwise.llm.decontaminate import find_leaks
 from tillwise.llm.embeddings import near_vectors
 from tillwise.llm.language import identify_language, train_language_models
+from tillwise.llm.packing import pack_documents
 from tillwise.llm.pseudonyms import pseudonymise_documents
 from tillwise.llm.secret_scan import ENTROPY, find_secrets
 from tillwise.llm.simhash import near_duplicates
@@ -31,6 +33,8 @@ VOCABULARY = "byte_bpe_50k.json"
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TOXIC_FROM = 0.3
+SEQUENCE_IDS = 1024
+SEPARATOR_ID = 0
 #: The session setting that holds the secret key of the pseudonyms, in hexadecimal.
 KEY_SETTING = "spark.tillwise.pseudonymKey"
 
@@ -76,6 +80,22 @@ def document_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_store.read_store(spark, path).mapInArrow(check, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the training sequences, with the checksum of its ids."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, start, doc_tokens, sequence, offset, ids = batch.columns
+            ends, raw = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy()).cast("B")
+            sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(ends, ends[1:])]
+            length = pa.array(np.diff(ends), pa.int64())
+            yield pa.record_batch([doc_id, start, length, pa.array(sums, pa.int64()), doc_tokens, sequence, offset], names=names)
+
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    pieces = pack_documents(read_documents(spark, base_dir), vocabulary_path(), SEPARATOR_ID, SEQUENCE_IDS)
+    return pieces.mapInArrow(check, ", ".join(f"{c} bigint" for c in names))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

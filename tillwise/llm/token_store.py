@@ -12,10 +12,8 @@ with the position at which each starts, in ascending order of the document id.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.llm.chunks import ChunkEncoder, in_groups
+from tillwise.llm.encoder import text_encoder
 
 RANK_BLOCK = 512
 TOKENS_PER_SHARD = 1_000_000
@@ -80,62 +78,29 @@ class Codes:
         return out
 
 
-@lru_cache(maxsize=2)
-def library_encoder(path: str) -> ChunkEncoder:
-    """Encoder of a byte-level BPE file of the tokenizers library; a worker keeps it between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    starts = np.zeros(tokenizer.get_vocab_size(), bool)
-    for token, number in tokenizer.get_vocab().items():
-        starts[number] = token[0] in "ĠĊ"  # the vocabulary's signs for space and line break
-
-    def encode_rest(text: str) -> bytes:
-        return np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode_new(chunks: list[str]) -> list[bytes]:
-        # Many chunks make one text; each begins at a token that starts with its space or break.
-        # The library keeps much beside the ids, so it gets few texts at a time.
-        texts = ("".join(chunks[i:i + 2000]) for i in range(0, len(chunks), 2000))
-        ids = np.concatenate([np.asarray(tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, "<u4") for t in texts])
-        at = (np.flatnonzero(starts[ids]) * 4).tolist()
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip(at, [*at[1:], len(raw)])]
-
-    special = {t.content: n for n, t in tokenizer.get_added_tokens_decoder().items()}
-    return ChunkEncoder(encode_new, encode_rest, special)
-
-
 def write_store(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, end each with ``END_ID`` and write the ids to a new store at ``path``.
 
     A null text counts as empty.  Documents come in ascending order of their id, null ids first; rows that
     repeat an id are all written, in any order.  An empty table gives an empty store.
     """
-    end = np.array([END_ID], "<u4").tobytes()
-
-    def shard(part: int, before: int, ids: list, tokens: list[bytes]) -> dict:
-        codes = Codes.pack(np.frombuffer(b"".join(tokens), "<u4"))
-        starts = np.cumsum([0, *(len(t) // 4 for t in tokens)])
+    def shard(part: int, before: int, ids: list, tokens: list[np.ndarray]) -> dict:
+        codes = Codes.pack(np.concatenate(tokens))
+        starts = np.cumsum([0, *map(len, tokens)])
         return {"part": part, "before": before, "n_tokens": int(starts[-1]), "doc_ids": ids, "starts": starts.tolist(),
                 "chunks": [c.tobytes() for c in codes.chunks], "more": [c.tobytes() for c in codes.more], "rank": [c.tobytes() for c in codes.rank]}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = library_encoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer_path), TaskContext.get().partitionId()
         before, ids, tokens, size = 0, [], [], 0
         for batch in batches:
-            names = iter(batch.column(0).to_pylist())
-            for texts in in_groups(batch.column(1).to_pylist()):
-                for found in encoder.encode(texts):
-                    ids.append(next(names))
-                    tokens.append(found + end)
-                    size += len(tokens[-1]) // 4
-                    if size >= TOKENS_PER_SHARD:
-                        yield pa.RecordBatch.from_pylist([shard(part, before, ids, tokens)], schema)
-                        before, ids, tokens, size = before + size, [], [], 0
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(name)
+                tokens.append(np.append(encoder.encode(text.as_py() or ""), np.uint32(END_ID)))
+                size += len(tokens[-1])
+                if size >= TOKENS_PER_SHARD:
+                    yield pa.RecordBatch.from_pylist([shard(part, before, ids, tokens)], schema)
+                    before, ids, tokens, size = before + size, [], [], 0
         if ids:
             yield pa.RecordBatch.from_pylist([shard(part, before, ids, tokens)], schema)
 
