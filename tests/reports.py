@@ -3,7 +3,8 @@
 import importlib
 import inspect
 
-MODULES = ["sales", "shoppers", "catalogue", "refunds", "stock", "rates", "org", "web", "ingest", "marts", "changes", "quality", "purchases", "profiles"]
+MODULES = ["sales", "shoppers", "catalogue", "refunds", "stock", "rates", "org", "web", "ingest", "marts", "changes", "quality", "purchases", "profiles",
+           "identity", "loyalty", "search"]
 
 
 def jobs_with_sql():

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_double
+from tillwise.functions.time import micros
+from tillwise.operators.sizing import bounded_broadcast
 from tillwise.plans.common import SALES_LINES_SQL, kept_lines, sales_lines
 from tillwise.sources.sinks import read_back, table_location, write_table
 from tillwise.sources.tables import Tables
@@ -147,3 +149,50 @@ SELECT s.store_id, p.category, count(*) AS products_out, CAST(sum(days_out) AS B
        coalesce(sum(CAST(usd AS DOUBLE) / (1096 - days_out) * days_out), 0) AS lost_usd
 FROM s LEFT JOIN r USING (store_id, product_id) JOIN products p USING (product_id) GROUP BY 1, 2
 """
+
+
+def outages(counts: DataFrame) -> DataFrame:
+    """Times at which a store was out of a product: from a first count of nothing to the next count of some (null while it lasts)."""
+    series = Window.partitionBy(*SERIES).orderBy("counted_at")
+    counts = counts.filter("on_hand IS NOT NULL").select(*SERIES, "counted_at", (F.col("on_hand") <= 0).alias("is_out"))
+    turns = counts.withColumn("was_out", F.lag("is_out").over(series)).filter(~F.col("is_out").eqNullSafe(F.col("was_out")))
+    return (turns.withColumn("out_to", F.lead("counted_at").over(series)).filter("is_out")
+            .select(*SERIES, F.col("counted_at").alias("out_from"), "out_to"))
+
+
+def markdowns(prices: DataFrame, below: float = 0.9) -> DataFrame:
+    """Periods in which a product's price was below a share of its previous one: ``markdown_from``, ``markdown_to``."""
+    history = Window.partitionBy("product_id").orderBy("valid_from")
+    prices = prices.withColumn("before", F.lag("price").over(history)).withColumn("markdown_to", F.lead("valid_from").over(history))
+    lower = F.col("price") < F.col("before") * F.lit(below).cast("decimal(4,3)")
+    return prices.filter(lower).select("product_id", F.col("valid_from").alias("markdown_from"), "markdown_to")
+
+
+def markdown_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Markdowns that ran while a store was out of the product, with the time they shared."""
+    t = Tables(spark, base_dir)
+    latest = F.broadcast(t.stock_counts.agg(F.max("counted_at").alias("latest")))  # one row
+    # Price history grows with the catalogue, so it is the side to send around; a product has few markdowns.
+    cuts = bounded_broadcast(markdowns(t.product_prices), 1_000_000)
+    both = outages(t.stock_counts).join(cuts, "product_id").crossJoin(latest)
+    both = both.withColumn("overlap_from", F.greatest("markdown_from", "out_from"))
+    both = both.withColumn("overlap_to", F.least(F.coalesce("markdown_to", "latest"), F.coalesce("out_to", "latest")))
+    hours = (micros("overlap_to") - micros("overlap_from")) / 3.6e9
+    return both.filter("overlap_from < overlap_to").select("product_id", "store_id", "markdown_from", "out_from", "overlap_from", "overlap_to", hours.alias("hours"))
+
+
+MARKDOWN_STOCKOUTS_SQL = """
+WITH m AS (SELECT product_id, valid_from, price, lag(price) OVER w AS before, lead(valid_from) OVER w AS until
+           FROM product_prices WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)),
+c AS (SELECT *, lag(on_hand > 0) OVER (PARTITION BY store_id, product_id ORDER BY counted_at) AS had
+      FROM (SELECT DISTINCT * FROM stock_counts) WHERE on_hand IS NOT NULL),
+o AS (SELECT product_id, store_id, counted_at AS out_from,
+             (SELECT min(r.counted_at) FROM c r WHERE r.store_id = c.store_id AND r.product_id = c.product_id
+              AND r.on_hand > 0 AND r.counted_at > c.counted_at) AS back
+      FROM c WHERE on_hand <= 0 AND coalesce(had, true)),
+l AS (SELECT max(counted_at) AS latest FROM stock_counts),
+b AS (SELECT m.product_id, store_id, valid_from AS markdown_from, out_from, greatest(valid_from, out_from) AS overlap_from,
+             least(coalesce(until, latest), coalesce(back, latest)) AS overlap_to
+      FROM m JOIN o USING (product_id), l WHERE price < before * 0.9)
+SELECT *, (epoch_us(overlap_to) - epoch_us(overlap_from)) / 3.6e9 AS hours FROM b WHERE overlap_from < overlap_to
+"""
