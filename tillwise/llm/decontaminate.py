@@ -5,6 +5,9 @@ of its q-grams with the place where it stands, all within k + 1 neighbouring
 diagonals (document position minus passage position).  Shared q-grams are
 counted in overlapping bands of diagonals; bands that reach the bound are
 aligned with the passage, and only an alignment within k edits is a leak.
+
+Long items are searched whole and in overlapping parts, so that a document with a
+good piece of one is found too.  Short items have to stand there literally.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from tillwise.llm.common import new_folder
 Q = 8  # a q-gram is one 64-bit integer
 BLOCK = 1 << 20
 TABLE_BITS = 22
+# A q-gram that a passage repeats more often says little about where it stands.
+MAX_REPEATS = 4
+PART, PART_STEP = 160, 40
 # Case and ASCII punctuation don't count.  One byte stays one byte, so positions hold.
 _FOLD = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalnum() else 0x20 for b in range(256))
 
@@ -62,18 +68,34 @@ def align(passage: bytes, data: bytes, first: int, diagonals: int, budget: int)
 
 
 class PassageIndex:
-    """The q-grams of a set of passages, with what each needs to count as found."""
-
-    def __init__(self, passages: list[bytes], max_edit_rate: float):
-        self.passages = passages
-        self.budget = np.array([int(len(p) * max_edit_rate) for p in passages], np.int64)
-        lengths = np.array([len(p) for p in passages], np.int64)
-        self.needed = np.maximum(lengths + 1 - Q * (self.budget + 1), 1)
-        grams = [_grams(p) for p in passages]
+    """The q-grams of a set of items and of their parts, with what each needs to count as found."""
+
+    def __init__(self, items: list[bytes], max_edit_rate: float, literal_below: int):
+        parts = [(i, t[min(a, len(t) - PART):][:PART]) for i, t in enumerate(items) if len(t) >= PART + 2 * PART_STEP
+                 for a in range(0, len(t) - PART + PART_STEP, PART_STEP)]
+        self.item = [*range(len(items)), *(i for i, _ in parts)]
+        self.items = len(items)
+        self.passages = [*items, *(t for _, t in parts)]
+        grams, places = [], []
+        for passage in self.passages:
+            found = _grams(passage)
+            _, which, count = np.unique(found, return_inverse=True, return_counts=True)
+            # Blanks alone, such as an indented line or a row of dashes, say nothing at all.
+            telling = np.flatnonzero((count[which] <= MAX_REPEATS) & (found != _grams(b" " * Q)[0]))
+            grams.append(found[telling])
+            places.append(telling)
+        lengths = np.array([len(p) for p in self.passages], np.int64)
+        shared = np.array([len(g) for g in grams], np.int64)
+        # An edit changes Q of the q-grams at most.  Passages that mostly repeat themselves may have fewer edits.
+        budget = np.where(lengths < literal_below, 0, (lengths * max_edit_rate).astype(np.int64))
+        self.budget = np.minimum(budget, np.maximum(shared - 1, 0) // Q)
+        self.needed = np.maximum(shared - Q * self.budget, 1)
+        # Those that do nothing else are few, and are looked up as they are.
+        self.repeating = [i for i in range(len(items)) if not shared[i] and items[i].strip()]
         gram = np.concatenate([*grams, np.array([], "<u8")])
         order = np.argsort(gram, kind="stable")
-        self.owner = np.repeat(np.arange(len(passages)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.array([], int)])[order].astype(np.int64)
+        self.owner = np.repeat(np.arange(len(self.passages)), shared)[order]
+        self.place = np.concatenate([*places, np.array([], int)])[order].astype(np.int64)
         self.gram, self.first, self.count = np.unique(gram[order], return_index=True, return_counts=True)
         self.longest = int(lengths.max(initial=0))
         self.known = np.zeros(1 << TABLE_BITS, bool)
@@ -83,7 +105,7 @@ class PassageIndex:
         """Passage and first diagonal of each band of ``data`` with enough shared q-grams."""
         grams = _grams(data)
         at = np.flatnonzero(self.known[_cell(grams)])
-        if not len(at):
+        if not len(at) or not len(self.gram):
             return []
         grams = grams[at]
         known = np.minimum(np.searchsorted(self.gram, grams), len(self.gram) - 1)
@@ -103,31 +125,38 @@ class PassageIndex:
         starts = np.concatenate([key[shared + joined >= needed], key[shared >= needed] - 1])
         return [(k >> 40, (k & ((1 << 40) - 1)) * (int(self.budget[k >> 40]) + 1) - self.longest) for k in np.unique(starts).tolist()]
 
-    def search(self, data: bytes) -> dict[int, tuple[int, int]]:
-        """The passages that stand in ``data``: fewest edits and the end of that place."""
-        found: dict[int, tuple[int, int]] = {}
+    def search(self, data: bytes) -> dict[int, tuple[int, int, bool]]:
+        """The items that stand in ``data``: fewest edits, the end of that place, and whether it is the whole item."""
+        found: dict[int, tuple[int, int, bool]] = {}
+        for item in self.repeating:
+            if (at := data.find(self.passages[item])) >= 0:
+                found[item] = 0, at + len(self.passages[item]), True
         overlap = 2 * (self.longest + Q)
         for start in range(0, len(data), BLOCK):
             offset = max(start - overlap, 0)
             part = data[offset:start + BLOCK]
-            for owner, diagonal in self.bands(part):
+            for owner, diagonal in self.bands(part):  # whole items come first
+                item, whole = self.item[owner], owner < self.items
+                if not whole and item in found:
+                    continue
                 budget = int(self.budget[owner])
                 hit = align(self.passages[owner], part, diagonal - budget, 4 * budget + 2, budget)
-                if hit and (owner not in found or hit[0] < found[owner][0]):
-                    found[owner] = hit[0], offset + hit[1]
+                if hit and (item not in found or whole > found[item][2] or hit[0] < found[item][0]):
+                    found[item] = hit[0], offset + hit[1], whole
         return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", max_edit_rate: float = 0.08,
-               min_length: int = 48, max_index_bytes: int = 16_000_000) -> DataFrame:
+               min_length: int = 24, literal_below: int = 48, max_index_bytes: int = 4_000_000) -> DataFrame:
     """One row per document and benchmark item that stands in it within the edit budget.
 
-    ``id_col``, ``item_col``, ``edits`` (0 for a literal copy) and ``end_byte``,
-    where the best place ends in the UTF-8 text.  Case and ASCII punctuation
-    don't count.  An item may differ in ``max_edit_rate`` of its bytes.  Items
+    ``id_col``, ``item_col``, ``edits`` (0 for a literal copy), ``end_byte``,
+    where the best place ends in the UTF-8 text, and ``whole``, false if only a part of the item stands there.  Case and ASCII punctuation
+    don't count.  An item may differ in ``max_edit_rate`` of its bytes, one below ``literal_below`` bytes in none.  Any piece of
+    ``PART + PART_STEP`` bytes of a longer item is found.  Items
     below ``min_length`` bytes are ordinary phrases that prove no leak, and like null texts are left out.
-    Repeated documents or items give repeated rows.
+    Repeated documents or items give repeated rows.  Texts of any length are searched block by block.
 
     The items are searched in blocks of ``max_index_bytes``: only a block's passages are sent to the
     executors at a time, so a large benchmark takes more passes and no more memory.
@@ -138,11 +167,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / max_index_bytes))
     kind, item_kind = (f.schema[c].dataType.simpleString() for f, c in ((docs, id_col), (benchmark, item_col)))
-    schema = f"`{id_col}` {kind}, `{item_col}` {item_kind}, edits int, end_byte bigint"
+    schema = f"`{id_col}` {kind}, `{item_col}` {item_kind}, edits int, end_byte bigint, whole boolean"
     folder = new_folder(spark, "leaks") if blocks > 1 else None
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found = _search(docs, [r["item"] for r in rows], [bytes(r["text"]) for r in rows], id_col, item_col, text_col, max_edit_rate, schema)
+        found = _search(docs, [r["item"] for r in rows], [bytes(r["text"]) for r in rows], id_col, item_col, text_col, (max_edit_rate, literal_below), schema)
         if folder is None:
             return found
         found.write.mode("append").parquet(folder)
@@ -150,17 +179,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def _search(docs: DataFrame, ids: list, texts: list[bytes], id_col: str, item_col: str, text_col: str,
-            max_edit_rate: float, schema: str) -> DataFrame:
-    names = [id_col, item_col, "edits", "end_byte"]
+            limits: tuple[float, int], schema: str) -> DataFrame:
+    names = [id_col, item_col, "edits", "end_byte", "whole"]
     arrow_type = to_arrow_type(StructType.fromDDL(schema)[item_col].dataType)
-    index = PassageIndex([t.translate(_FOLD) for t in texts], max_edit_rate)
+    index = PassageIndex([t.translate(_FOLD) for t in texts], *limits)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, owner, edits, end) for i, text in enumerate(batch.column(1)) if text.is_valid and ids
-                    for owner, (edits, end) in sorted(index.search(text.as_py().translate(_FOLD)).items())]
-            place, owner, edits, end = zip(*rows) if rows else ((), (), (), ())
+            rows = [(i, owner, *found) for i, text in enumerate(batch.column(1)) if text.is_valid and ids
+                    for owner, found in sorted(index.search(text.as_py().translate(_FOLD)).items())]
+            place, owner, edits, end, whole = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.record_batch([batch.column(0).take(pa.array(place, pa.int64())), pa.array([ids[o] for o in owner], arrow_type),
-                                   pa.array(edits, pa.int32()), pa.array(end, pa.int64())], names=names)
+                                   pa.array(edits, pa.int32()), pa.array(end, pa.int64()), pa.array(whole, pa.bool_())], names=names)
 
     return docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text")).mapInArrow(search, schema)

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+PIECE = 64
+# Country codes have one or two digits, or three where neither is one.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
@@ -44,7 +47,13 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
 
 
 def _replace_signs(text: str, key: bytes, tweak: str) -> str:
-    """Permutes letters and digits among the strings of the same make-up: digits, small and capital letters in the same places."""
+    """Permutes letters and digits among the strings of the same make-up: digits, small and capital letters in the same places.
+
+    A long text is permuted in pieces, each by its own permutation.
+    """
+    if len(text) > PIECE:
+        pieces = [text[i:i + PIECE] for i in range(0, len(text), PIECE)]
+        return "".join(_replace_signs(p, key, f"{tweak}{i}") for i, p in enumerate(pieces))
     alphabets = [next((a for a in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in a), c) for c in text]
     number, size = 0, 1
     for sign, alphabet in zip(text, alphabets):
@@ -76,6 +85,8 @@ def _card(text: str, key: bytes) -> str | None:
     if luhn_digit(digits[:-1]) == digits[-1]:
         body = _replace_signs(digits[:-1], key, "card")
         return _in_place_of_digits(text, body + luhn_digit(body))
+    if digits[0] == "1":  # no issuer's number, but often a time in fractions of a second
+        return None
     # Account numbers without that check stay without it: they permute among themselves.
     body, other = digits, None
     while other is None or luhn_digit(other[:-1]) == other[-1]:
@@ -84,9 +95,11 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    country, rest = re.match(r"(\+\d{1,3}(?=\D)|)(.*)", text, re.S).groups()
-    digits = re.sub(r"\D", "", rest)
-    return country + _in_place_of_digits(rest, _replace_signs(digits, key, "phone")) if 7 <= len(digits) <= 15 else None
+    """Numbers with the same digits get the same ones, however they are grouped; a country code stays."""
+    digits = re.sub(r"\D", "", text)
+    country = COUNTRY.match(digits).group() if text.startswith("+") else ""
+    rest = digits[len(country):]
+    return _in_place_of_digits(text, country + _replace_signs(rest, key, "phone")) if 7 <= len(rest) <= 15 else None
 
 
 def _social(text: str, key: bytes) -> str | None:
@@ -171,7 +184,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id",
 
     Found are e-mail addresses, dates, US social security numbers, IPv4 addresses, phone numbers, and
     card and account numbers.  Values that don't validate, such as the 31st of February, stay.
-    A null text stays null with no replacements.  ``key`` has 16 to 64 bytes; who has
+    A null text stays null with no replacements.  Time grows with the length of a text and of its values.  ``key`` has 16 to 64 bytes; who has
     it can link values to pseudonyms, so keep it apart from the result.
     """
     if not 16 <= len(key) <= 64:
