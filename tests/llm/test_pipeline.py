@@ -15,7 +15,36 @@ def test_stages_keep_the_columns_and_filter_in_turn(spark, folder):
         docs = stage(spark, docs, base_dir).checkpoint()
         assert docs.columns == columns and 0 < docs.count() <= before
         before = docs.count()
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, base_dir).count() == before
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, base_dir)
+    assert sorted((r["doc_id"], r["text"]) for r in last.collect()) == sorted((r["doc_id"], r["text"] or "") for r in docs.collect())
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    """Made-up rows: what happens to a row doesn't depend on others with its id."""
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    rng = np.random.default_rng(7)
+    good, fine, leak = (" ".join("".join(rng.choice(list("abcdeiou"), 5)) for _ in range(60)) for _ in range(3))
+    rows = [(1, good), (1, "12 34"), (None, fine), (None, "56 78"), (None, leak), (2, leak), (2, good), (3, fine), (4, good), (4, good)]
+    docs = spark.createDataFrame([(i, t, "xx", None, len(t)) for i, t in rows], schema)
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage, docs):
+        return sorted(((r["doc_id"], r["text"]) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    letters = [r for r in rows if r[1][0].isalpha()]
+    assert kept(corpus_pipeline.keep_known_languages, docs) == sorted(letters, key=str)
+    assert kept(corpus_pipeline.remove_leaks, docs) == sorted((r for r in rows if r[1] != leak), key=str)
+    once = kept(corpus_pipeline.keep_one_of_each_group, docs.filter("doc_id IS NULL OR doc_id > 2"))
+    assert once == sorted([(4, good), *(r for r in rows if r[0] is None)], key=str)
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(i, f"Menu\nstory {i}", "xx", "s", 9, i, "k") for i in range(20)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, unwanted int, row string")
+    docs = docs.withColumns({c: docs["unwanted"] for c in ("_host", "_unwanted", "_kept", "kept", "host", "key", "of_host", "_unwanted_key")})
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and found.filter("_host = unwanted AND key = doc_id AND row = 'k'").count() == 20
 
 
 def test_one_full_copy_of_a_large_group_survives(spark):

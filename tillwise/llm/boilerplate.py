@@ -74,13 +74,15 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     they fit in one array for each host.
     """
     found = boilerplate_lines(docs, host_col, text_col, max_ratio, min_pages)
-    by_host = found.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line_key").alias("_unwanted")).checkpoint()
+    by_host = found.groupBy(F.col("host").alias("of_host")).agg(F.collect_list("line_key").alias("unwanted")).checkpoint()
     by_host = bounded_broadcast(by_host, MAX_BROADCAST_HOSTS)
-    lines, text = _lines(F.col(text_col)), F.col(text_col)
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("_unwanted"), _key(x)))
-    rows = docs.drop("lines_dropped").join(by_host, docs[host_col].eqNullSafe(by_host["_host"]), "left")
-    rows = rows.withColumn("_kept", F.when(F.col("_unwanted").isNotNull(), kept))
-    dropped = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0))
-    out = rows.withColumn("lines_dropped", F.when(F.col("_kept").isNull(), 0).otherwise(dropped))
-    return (out.withColumn(text_col, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(text))
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c != "lines_dropped"], "lines_dropped"))
+    names = [c for c in docs.columns if c != "lines_dropped"]
+    # The row goes along as one value, so its columns may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(f"`{host_col}`").alias("host"), F.col(f"`{text_col}`").alias("text"))
+    rows = rows.join(by_host, F.col("host").eqNullSafe(F.col("of_host")), "left")
+    lines = _lines(F.col("text"))
+    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("unwanted"), _key(x)))
+    rows = rows.withColumn("kept", F.when(F.col("unwanted").isNotNull(), kept))
+    rows = rows.withColumn("dropped", F.when(F.col("kept").isNull(), 0).otherwise(F.size(lines) - F.size("kept")))
+    text = F.when(F.col("dropped") > 0, F.array_join("kept", "\n")).otherwise(F.col("text"))
+    return rows.select(*[text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in names], F.col("dropped").alias("lines_dropped"))

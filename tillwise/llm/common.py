@@ -29,12 +29,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def drop_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``df`` without the rows whose id is in ``ids`` (one column); rows with a null id stay.
+def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What tells rows apart even where ids are null or repeated: the id and a hash of the text."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
-    The ids are broadcast when there are at most ``MAX_BROADCAST_IDS`` of them,
-    so that the texts need no shuffle; beyond that both sides are shuffled by id.
+
+def drop_rows(df: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    """``df`` without the rows whose ``key`` is in ``keys`` (one column of structs, whose null fields equal each other).
+
+    The keys are broadcast when there are at most ``MAX_BROADCAST_IDS`` of them,
+    so that the texts need no shuffle; beyond that both sides are shuffled by key.
     """
-    unwanted = ids.toDF("_unwanted_id").distinct().checkpoint()
-    unwanted = bounded_broadcast(unwanted, MAX_BROADCAST_IDS)
-    return df.join(unwanted, df[id_col] == unwanted["_unwanted_id"], "left_anti")
+    unwanted = bounded_broadcast(keys.toDF("_unwanted_key").distinct().checkpoint(), MAX_BROADCAST_IDS)
+    return df.join(unwanted, key == unwanted["_unwanted_key"], "left_anti")
