@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in their order.  Each takes ``(spark, docs, base_dir)``,
 works on what the stage before kept, and is written as Parquet before the next one reads it.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``.  Rows are told apart by their id and text, so null and
+repeated ids do no harm.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.boilerplate import drop_boilerplate
-from tillwise.llm.bpe import encode_texts
-from tillwise.llm.common import drop_ids, new_folder, read_documents
+from tillwise.llm.bpe import decode_tokens, encode_texts
+from tillwise.llm.common import drop_rows, new_folder, read_documents, row_key
 from tillwise.llm.decontaminate import find_leaks
 from tillwise.llm.language import UNDETERMINED, identify_language, train_language_models
 from tillwise.llm.queries import MAX_DISTANCE, SHINGLE_WORDS, vocabulary_path
@@ -22,31 +23,43 @@ from tillwise.llm.simhash import near_duplicates
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(docs).alias("key"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; those without letters or with no clear language go."""
-    found = identify_language(docs, train_language_models(docs))
-    return drop_ids(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)).select("doc_id"))
+    """Documents in one of the corpus's languages; null texts, those without letters and those with no clear language go."""
+    found = identify_language(_keyed(docs), train_language_models(docs), id_col="key")
+    unclear = found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE))
+    return drop_rows(docs, unclear.select("key"), row_key(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats on many pages."""
+    """Documents without the lines that their source repeats on many pages; a null text stays null."""
     return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    found = near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_DISTANCE)
-    return drop_ids(docs, found.filter("doc_id != component_id").select("doc_id"))
+    """One document of each group of near duplicates, the one with the smallest id; null texts count as empty ones."""
+    found = near_duplicates(_keyed(docs), id_col="key", shingle_words=SHINGLE_WORDS, max_distance=MAX_DISTANCE)
+    kept = drop_rows(docs, found.filter("key != component_id").select("key"), row_key(docs))
+    repeated = found.filter("key = component_id").groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("key").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    # Rows that repeat both id and text share a key; one of them stays.
+    once = docs.join(repeated, row_key(docs) == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return drop_rows(kept, repeated, row_key(kept)).unionByName(once)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that contain no passage of the benchmark."""
-    return drop_ids(docs, find_leaks(docs, read_documents(spark, base_dir, "benchmark")).select("doc_id"))
+    """Documents that contain no passage of the benchmark; null texts contain none."""
+    return drop_rows(docs, find_leaks(_keyed(docs), read_documents(spark, base_dir, "benchmark"), id_col="key").select("key"), row_key(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document; ``bpe.decode_tokens`` gives the text back."""
-    return encode_texts(docs, vocabulary_path()).withColumn("n_tokens", F.size("token_ids"))
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``text``, decoded from the ids, of every document; a null text counts as empty."""
+    path = vocabulary_path()
+    return decode_tokens(encode_texts(docs, path), path, text_col="text").select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text")
 
 
 STAGES = [

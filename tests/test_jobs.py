@@ -115,5 +115,7 @@ def test_refresh_empties_a_date_whose_only_purchase_is_cancelled(spark, sf001):
         os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(changed, f"{name}.parquet"))
     refreshed = _rows(marts.refresh_daily_store_sales(spark, changed, target, since="2029-01-01 00:00:00"))
     assert refreshed and all(day not in r for r in refreshed)
+    stored = spark.read.parquet(os.path.join(target, "daily_store_sales"))
+    assert stored.count() == len(refreshed) and stored.filter("store_id IS NULL").count() == 0
     assert refreshed == _rows(marts.daily_store_sales_mart(spark, changed, tempfile.mkdtemp(prefix="mart-")))
     assert refreshed == _rows(marts.daily_store_sales_mart(spark, changed, target))

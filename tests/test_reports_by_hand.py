@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.plans import catalogue, changes, profiles, purchases, shoppers, stock, web
+from tillwise.plans import catalogue, changes, identity, org, profiles, purchases, shoppers, stock, web
 from tillwise.sources.schemas import SCHEMAS
 
 
@@ -133,3 +133,17 @@ def test_rfm_scores_of_tied_shoppers(spark):
     lines = [dict(purchase_id=i, line_no=1, product_id=1, quantity=1, unit_price=i) for i in range(1, 12)]
     found = {r[0]: r[4:7] for r in run(spark, shoppers.shopper_rfm_segments, purchases=bought, purchase_lines=lines, fx_rates=FX)}
     assert found == {i: ((i + 1) // 2, 5 if i == 10 else 1, (i + 1) // 2) for i in range(1, 11)}
+
+
+def test_nobody_reports_to_themselves(spark):
+    staff = [dict(staff_id=1, manager_id=1, salary=9), dict(staff_id=2, manager_id=1, salary=5), dict(staff_id=3, manager_id=3, salary=4)]
+    assert [r[:4] for r in run(spark, org.manager_span_of_control, staff=staff)] == [(1, 1, 1, 1)]
+
+
+def test_people_behind_visitors_and_accounts(spark):
+    hits = [dict(hit_id=i, visitor_id=v, shopper_id=s) for i, (v, s) in enumerate([("a", 10), ("a", 10), ("b", 10), ("b", 20), ("c", None), ("d", 50), ("A", None)])]
+    shoppers = [dict(shopper_id=i, email=e) for i, e in [(20, " X@example.com "), (9, "x@EXAMPLE.com"), (30, ""), (31, ""), (40, None)]]
+    person = (9, 2, 3)
+    assert run(spark, identity.visitor_identity_graph, web_hits=hits, shoppers=shoppers) == sorted([
+        *(("shopper", i, *person) for i in ("10", "20", "9")), *(("visitor", v, *person) for v in "ab"), ("visitor", "c", None, 1, 0), ("visitor", "A", None, 1, 0),
+        ("visitor", "d", 50, 1, 1), ("shopper", "50", 50, 1, 1), *(("shopper", str(i), i, 0, 1) for i in (30, 31, 40))], key=str)

@@ -16,7 +16,6 @@ redoes the unfinished batches.
 from __future__ import annotations
 
 import hashlib
-import secrets
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -288,8 +287,8 @@ def shopper_erasure(spark: SparkSession, base_dir: str, target_dir: str | None =
 
     Writes the shopper table without them (and without any email they used),
     purchases and web hits with their
-    shopper_id blanked, and an erasure log that identifies each erased
-    shopper only by a SHA-256 of the id and a random key that is kept nowhere.  Returns the per-shopper row counts.
+    shopper_id blanked, and an erasure log with one entry for each erased shopper that
+    doesn't say who it was.  Returns the per-shopper row counts.
     """
     t = Tables(spark, base_dir)
     # Broadcast while few: most hits have no shopper and would meet in one task of a shuffle.
@@ -319,9 +318,7 @@ def shopper_erasure(spark: SparkSession, base_dir: str, target_dir: str | None =
     write_table(blank(purchases), table_location(spark, "purchases_erased", target_dir))
     write_table(blank(hits), table_location(spark, "web_hits_erased", target_dir))
     log_path = table_location(spark, "erasure_log", target_dir)
-    key = secrets.token_hex(32)
-    log = report.select(F.sha2(F.concat_ws(":", F.lit(key), "shopper_id"), 256).alias("erased_key"),
-                        "purchase_rows", "hit_rows", F.current_timestamp().alias("erased_at"))
+    log = report.select(F.expr("uuid()").alias("entry"), "purchase_rows", "hit_rows", F.current_timestamp().alias("erased_at"))
     write_table(log, log_path)
     return report
 

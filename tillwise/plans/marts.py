@@ -89,18 +89,18 @@ def refresh_daily_store_sales(spark: SparkSession, base_dir: str, target_dir: st
                               since=None) -> DataFrame:
     """Recompute the mart for the dates changed after ``since`` (all dates when None) and overwrite only those.
 
-    A changed date that has no sales left is overwritten with one row of no store
-    and no purchases, which readers of the mart leave out.
+    The folder of a changed date that has no sales left gets a file without rows.
     """
     t = Tables(spark, base_dir)
     dates = None if since is None else changed_sales_dates(t.purchases, since)
     mart = build_daily_store_sales(t, dates)
-    if dates is not None:
-        emptied = dates.join(mart.select("sales_date").distinct(), "sales_date", "left_anti")
-        mart = mart.unionByName(emptied.withColumn("purchases", F.lit(0).cast("bigint")), allowMissingColumns=True)
     path = table_location(spark, "daily_store_sales", target_dir)
+    if dates is not None:
+        # At most one for each day of the calendar
+        for row in dates.join(mart.select("sales_date").distinct(), "sales_date", "left_anti").collect():
+            write_table(mart.drop("sales_date").limit(0), f"{path}/sales_date={row['sales_date']}")
     write_table(mart.repartition("sales_date"), path, partition_by=["sales_date"], replace_partitions=dates is not None)
-    return read_back(spark, path, MART_COLUMNS).filter("purchases > 0")
+    return read_back(spark, path, MART_COLUMNS)
 
 
 def daily_store_sales_mart(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import as_double
 from tillwise.functions.web import url_path
 from tillwise.operators.ranking import ordered_positions
+from tillwise.operators.sizing import bounded_broadcast
 from tillwise.plans.common import kept_lines, purchase_baskets, sales_lines
 from tillwise.plans.stock import daily_levels
 from tillwise.plans.web import distinct_hits
@@ -29,6 +30,8 @@ from tillwise.sources.tables import Tables
 
 FEATURES = ["recency_days", "frequency", "log_monetary", "tenure_days", "store_share", "web_share",
             "app_share", "hits_90d", "carts_90d"]
+# An id and a category take some tens of bytes.
+MAX_BROADCAST_PRODUCTS = 1_000_000
 
 
 def _last_day(t: Tables) -> DataFrame:
@@ -164,7 +167,7 @@ def product_recommendations(spark: SparkSession, base_dir: str, k: int = 10) ->
 def daily_category_units(t: Tables) -> DataFrame:
     """In-store units per (store, category, day)."""
     lines = kept_lines(t).filter(F.col("store_id").isNotNull())
-    products = F.broadcast(t.products.select("product_id", "category"))
+    products = bounded_broadcast(t.products.select("product_id", "category"), MAX_BROADCAST_PRODUCTS)
     return (lines.join(products, "product_id")
             .groupBy("store_id", "category", F.to_date("purchased_at").alias("day"))
             .agg(F.sum("quantity").cast("double").alias("units")))
@@ -172,7 +175,8 @@ def daily_category_units(t: Tables) -> DataFrame:
 
 def stockout_days(t: Tables, share: float = 0.5) -> DataFrame:
     """(store, category, day) on which more than ``share`` of the counted products were out of stock."""
-    levels = daily_levels(t.stock_counts).join(F.broadcast(t.products.select("product_id", "category")), "product_id")
+    products = bounded_broadcast(t.products.select("product_id", "category"), MAX_BROADCAST_PRODUCTS)
+    levels = daily_levels(t.stock_counts).join(products, "product_id")
     per = levels.groupBy("store_id", "category", F.col("count_date").alias("day")).agg(
         F.avg((F.col("level") == 0).cast("double")).alias("_out"))
     return per.filter(F.col("_out") > share).select("store_id", "category", "day")

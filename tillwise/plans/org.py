@@ -103,7 +103,7 @@ SELECT s.staff_id, t.level, t.top_id, t.path FROM staff s LEFT JOIN tops t USING
 def manager_span_of_control(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per manager: direct reports, all reports below, team depth and the reports' payroll."""
     staff = Tables(spark, base_dir).staff.select("staff_id", "manager_id", "salary")
-    direct = staff.filter(F.col("manager_id").isNotNull()).groupBy("manager_id").agg(
+    direct = staff.filter("manager_id != staff_id").groupBy("manager_id").agg(
         F.count(F.lit(1)).alias("direct_reports"))
     direct = direct.join(staff.select(F.col("staff_id").alias("manager_id")), "manager_id", "left_semi")
     closure = descendants(staff, "manager_id", "staff_id")
@@ -129,7 +129,7 @@ pairs AS (SELECT anc, descendant, min(d) AS d FROM cl WHERE anc <> descendant GR
 below AS (SELECT p.anc AS manager_id, count(*) AS total_reports, CAST(max(p.d) AS INTEGER) AS depth,
                  CAST(coalesce(sum(s.salary), 0) AS DECIMAL(18,2)) AS payroll
           FROM pairs p LEFT JOIN staff s ON s.staff_id = p.descendant GROUP BY 1),
-direct AS (SELECT manager_id, count(*) AS direct_reports FROM staff WHERE manager_id IS NOT NULL
+direct AS (SELECT manager_id, count(*) AS direct_reports FROM staff WHERE manager_id <> staff_id
            AND manager_id IN (SELECT staff_id FROM staff) GROUP BY 1)
 SELECT d.manager_id, d.direct_reports, coalesce(b.total_reports, 0) AS total_reports,
        coalesce(b.depth, 0) AS depth, coalesce(b.payroll, CAST(0 AS DECIMAL(18,2))) AS payroll
