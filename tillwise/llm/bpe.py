@@ -4,8 +4,9 @@ Merges apply in the order of the merge list, so a token is final only when no te
 come can change it.  How far such a change reaches back follows from the merge list:
 a merge across the end of the known text takes in its left part, and only a later merge whose
 right part begins with that one can carry the change on.  The longest such chain is the
-lookahead.  Runs longer than the window are encoded piece by piece: tokens that end a lookahead before
-the end of the window are emitted, and the rest is encoded again with what follows.
+lookahead.  A text is read window by window.  Merges never cross the end of a word, so all tokens up to the last one in
+a window are final.  In a run without such an end, tokens that end a lookahead before
+the end of the window are emitted, and the rest is encoded again with what follows.  So memory doesn't grow with the text.
 
 Decoding joins the bytes of the tokens and turns them into text with an incremental
 UTF-8 decoder, which keeps at most three bytes of an unfinished character.
@@ -16,30 +17,22 @@ from __future__ import annotations
 import codecs
 import heapq
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.chunks import BLOCK, ChunkEncoder, in_groups
+from tillwise.llm.encoder import SPLIT, byte_signs, text_encoder
 
-# The split pattern of this kind of vocabulary: contractions, words, numbers, signs, white space.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The first characters after a match can still make it longer or shorter: contractions have up to three.
 SPLIT_LOOKAHEAD = 3
-SHORT_RUN = 64
-NO_MERGE = 1 << 62
-
-
-def byte_signs() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+BLOCK = 1 << 16
+BATCH_IDS = 1_000_000
+_WORD_END = re.compile(r"(?<=\S)(?=\s)")
 
 
 class MergeList:
@@ -65,12 +58,6 @@ class MergeList:
             back = len(a) + max(reach.get(b[:i], 0) for i in range(1, len(b) + 1))
             reach[a] = max(reach.get(a, 0), back)
             self.lookahead = max(self.lookahead, back)
-        # The same merges as arrays, for many runs at once
-        self.byte_ids = np.array(self.of_byte, np.int64)
-        self.joined = np.array([number for _, number in self.merges.values()], np.int64)
-        pairs = np.array([a << 32 | b for a, b in self.merges], np.int64)
-        self.pair_rank = np.argsort(pairs)
-        self.pairs = pairs[self.pair_rank]
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of ``data``: the pair of lowest rank is joined first, among equals the leftmost."""
@@ -96,41 +83,6 @@ class MergeList:
                 heapq.heappush(queue, (*merges[p], h, p))
         return [n for n in ids if n >= 0]
 
-    def merge_many(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """What ``merge`` gives for each of many short runs: all ids in order, and how many each run has.
-
-        Every round joins one pair in each run that still has one, in all runs at once.
-        """
-        lengths = np.array([len(r) for r in runs], np.int64)
-        ids = self.byte_ids[np.frombuffer(b"".join(runs), np.uint8)]
-        owner = np.repeat(np.arange(len(runs)), lengths)
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        rank = self._ranks(ids, owner, np.arange(len(ids)))
-        while len(ids):
-            starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            sizes = np.diff(starts, append=len(ids))
-            best = np.minimum.reduceat(rank, starts)
-            going = np.repeat(best < NO_MERGE, sizes)
-            if not going.all():
-                done.append((owner[~going], ids[~going]))
-            lowest = np.flatnonzero((rank == np.repeat(best, sizes)) & going)
-            lowest = lowest[np.diff(owner[lowest], prepend=-1) != 0]  # the leftmost of each run
-            ids[lowest] = self.joined[rank[lowest]]
-            going[lowest + 1] = False
-            ids, owner, rank = ids[going], owner[going], rank[going]
-            changed = going.cumsum()[lowest] - 1
-            changed = np.concatenate([changed, changed[changed > 0] - 1])
-            rank[changed] = self._ranks(ids, owner, changed)
-        owner, ids = (np.concatenate([np.array([], np.int64), *x]) for x in zip(*done)) if done else (ids, ids)
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(runs))
-
-    def _ranks(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each id ``at`` a place with the one after it in the same run."""
-        after = np.minimum(at + 1, len(ids) - 1)
-        pair = ids[at] << 32 | ids[after]
-        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[found] == pair) & (owner[at] == owner[after]) & (after > at), self.pair_rank[found], NO_MERGE)
-
     def encode_run(self, data: bytes) -> Iterator[int]:
         """Token ids of one match of the split pattern, emitted as soon as they are stable."""
         start, window = 0, 4 * self.lookahead
@@ -173,48 +125,57 @@ class MergeList:
 
 
 @lru_cache(maxsize=2)
-def load_merges(path: str) -> tuple[MergeList, ChunkEncoder]:
-    """The merge list of a tokenizer file, with memorised chunks; a worker keeps both between tasks."""
-    merges = MergeList(path)
-
-    def encode_rest(text: str) -> bytes:
-        return np.fromiter(merges.encode(text), "<u4").tobytes()
-
-    def encode_new(chunks: list[str]) -> list[bytes]:
-        runs = SPLIT.findall("".join(chunks))
-        distinct = dict.fromkeys(runs)
-        short = [r for r in distinct if len(r) <= SHORT_RUN]
-        ids, sizes = merges.merge_many([r.encode("utf-8", "replace") for r in short])
-        raw, ends = ids.astype("<u4").tobytes(), (4 * sizes.cumsum()).tolist()
-        distinct.update(zip(short, [raw[a:b] for a, b in zip([0, *ends], ends)]))
-        for run, found in distinct.items():
-            if found is None:
-                distinct[run] = np.fromiter(merges.encode_run(run.encode("utf-8", "replace")), "<u4").tobytes()
-        # A chunk begins where a run starts with its space or line break.
-        out: list[list[bytes]] = []
-        for run in runs:
-            if run[0] in " \n":
-                out.append([])
-            out[-1].append(distinct[run])
-        return [b"".join(x) for x in out]
-
-    return merges, ChunkEncoder(encode_new, encode_rest, merges.special)
+def load_merges(path: str) -> MergeList:
+    """The merge list of a tokenizer file; a worker keeps it between tasks."""
+    return MergeList(path)
+
+
+def encode_stream(text: str, path: str) -> Iterator[np.ndarray]:
+    """Token ids of ``text``, window by window; strings of special tokens become these tokens."""
+    encoder, start = text_encoder(path), 0
+    while start < len(text):
+        stop = min(start + BLOCK, len(text))
+        if stop < len(text):
+            ends = [m.end() for m in _WORD_END.finditer(text, max(start + 1, stop - 1000), stop)] or [m.end() for m in _WORD_END.finditer(text, start + 1, stop)]
+            if not ends:
+                # One run fills the window: its tokens come from the merge list and its lookahead.
+                end = _WORD_END.search(text, stop)
+                stop = end.end() if end else len(text)
+                yield from _encode_run(text[start:stop], path)
+                start = stop
+                continue
+            stop = ends[-1]
+        yield encoder.encode(text[start:stop])
+        start = stop
+
+
+def _encode_run(run: str, path: str) -> Iterator[np.ndarray]:
+    special, merges = text_encoder(path).special, load_merges(path)
+    for part in re.split(f"({special.pattern})", run) if special else [run]:
+        if part in merges.special:
+            yield np.array([merges.special[part]], np.uint32)
+        else:
+            yield np.fromiter(merges.encode(part), np.uint32)
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``token_ids`` (array of int) of every row; a null text counts as empty and has no tokens."""
 
+    def table(ids: pa.Array, parts: list[np.ndarray], ends: list[int]) -> pa.RecordBatch:
+        numbers = np.concatenate([np.array([], np.uint32), *parts]).view(np.int32)
+        return pa.record_batch([ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers))], names=[id_col, "token_ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_merges(tokenizer_path)[1]
         for batch in batches:
-            start = 0
-            for texts in in_groups(batch.column(1).to_pylist()):
-                found = encoder.encode(texts)
-                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join(found), np.int32))
-                yield pa.record_batch([batch.column(0).slice(start, len(texts)), pa.ListArray.from_arrays(pa.array(ends), ids)],
-                                      names=[id_col, "token_ids"])
-                start += len(texts)
+            first, parts, ends = 0, [], [0]
+            for row, text in enumerate(batch.column(1)):
+                found = list(encode_stream(text.as_py() or "", tokenizer_path))
+                parts += found
+                ends.append(ends[-1] + sum(map(len, found)))
+                if ends[-1] >= BATCH_IDS:
+                    yield table(batch.column(0).slice(first, len(ends) - 1), parts, ends)
+                    first, parts, ends = row + 1, [], [0]
+            yield table(batch.column(0).slice(first, len(ends) - 1), parts, ends)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(encode, f"`{id_col}` {kind}, token_ids array<int>")
@@ -225,11 +186,13 @@ def decode_tokens(tokens: DataFrame, tokenizer_path: str, tokens_col: str = "tok
     names = [c for c in tokens.columns if c != text_col]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = load_merges(tokenizer_path)[0]
+        merges = load_merges(tokenizer_path)
         for batch in batches:
-            ids = batch.column(batch.schema.names.index(tokens_col))
-            texts = [merges.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*names, text_col])
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                ids = part.column(part.schema.names.index(tokens_col))
+                texts = [merges.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*names, text_col])
 
     rows = tokens.select(*[F.col(f"`{c}`") for c in names])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
