@@ -158,12 +158,20 @@ def _encode_run(run: str, path: str) -> Iterator[np.ndarray]:
             yield np.fromiter(merges.encode(part), np.uint32)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``token_ids`` (array of int) of every row; a null text counts as empty and has no tokens."""
+def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
+    """``id_col`` and ``token_ids`` (array of int) of every row; a null text counts as empty and has no tokens.
+
+    With ``decoded_col`` the text that the ids decode to is returned in it, which spares ``decode_tokens`` a worker of its own.
+    """
+    names = [id_col, "token_ids", *([decoded_col] if decoded_col else [])]
 
     def table(ids: pa.Array, parts: list[np.ndarray], ends: list[int]) -> pa.RecordBatch:
         numbers = np.concatenate([np.array([], np.uint32), *parts]).view(np.int32)
-        return pa.record_batch([ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers))], names=[id_col, "token_ids"])
+        columns = [ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers))]
+        if decoded_col:
+            merges = load_merges(tokenizer_path)
+            columns.append(pa.array([merges.decode(numbers[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string()))
+        return pa.record_batch(columns, names=names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +186,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
             yield table(batch.column(0).slice(first, len(ends) - 1), parts, ends)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(encode, f"`{id_col}` {kind}, token_ids array<int>")
+    return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(encode, f"`{id_col}` {kind}, token_ids array<int>" + (f", `{decoded_col}` string" if decoded_col else ""))
 
 
 def decode_tokens(tokens: DataFrame, tokenizer_path: str, tokens_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
