@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.boilerplate import drop_boilerplate
-from tillwise.llm.bpe import decode_tokens, encode_texts
+from tillwise.llm.bpe import encode_texts
 from tillwise.llm.common import drop_rows, new_folder, read_documents, row_key
 from tillwise.llm.decontaminate import find_leaks
 from tillwise.llm.language import UNDETERMINED, identify_language, train_language_models
@@ -58,8 +58,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and ``text``, decoded from the ids, of every document; a null text counts as empty."""
-    path = vocabulary_path()
-    return decode_tokens(encode_texts(docs, path), path, text_col="text").select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text")
+    tokens = encode_texts(docs, vocabulary_path(), decoded_col="text")
+    return tokens.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text")
 
 
 STAGES = [
