@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from tillwise.operators.graph import connected_components
-from tillwise.llm.embeddings import near_vectors
+from tillwise.llm.embeddings import bucket_keys, miss_probability, near_vectors, plan_tables, same_step
 from tillwise.llm.simhash import near_duplicates
 
 
@@ -68,3 +68,22 @@ def test_embedding_links(spark, monkeypatch):
     assert [r["component_id"] for r in found] == components(links, np.arange(len(unit))) + [r[0] for r in odd]
     assert [r["kept"] for r in found] == [r["vec_id"] == r["component_id"] for r in found]
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_embedding_tables_follow_the_number_of_vectors():
+    def compared(vectors):
+        tables, hashes = plan_tables(vectors, 0.98)
+        assert miss_probability(0.98, tables, hashes) <= 2e-5
+        return vectors**2 * tables * same_step(0.0) ** hashes
+
+    assert all(compared(10 * n) < 30 * compared(n) for n in (10**6, 10**7, 10**8, 10**9))
+    # The chances hold for real vectors: at cosine 0.98 all pairs meet, and few unrelated ones do.
+    rng = np.random.default_rng(8)
+    tables, hashes = plan_tables(10**7, 0.98)
+    met, strangers = 0, 0
+    for _ in range(1000):
+        a, b = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        keys = [bucket_keys(v, tables, hashes) for v in (a, 0.98 * a + np.sqrt(1 - 0.98**2) * b, b)]
+        met += (keys[0] == keys[1]).any()
+        strangers += (keys[0] == keys[2]).any()
+    assert met >= 999 and strangers < 15

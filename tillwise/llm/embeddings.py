@@ -4,7 +4,9 @@ A vector of length 1 is projected on random Gaussian directions, and each
 projection is cut into steps of one width.  The steps of several projections
 make a bucket; near vectors fall in one bucket of at least one of the tables with a
 probability that ``miss_probability`` states.  All vectors that share a bucket
-are compared by their exact cosine.
+are compared by their exact cosine.  The number of projections in a bucket grows with the
+logarithm of the vectors and the number of tables follows it, so a vector meets about as many
+unrelated ones in a table of a billion vectors as in one of a thousand.
 
 Equal vectors are hashed once.  Buckets above ``GROUP`` vectors are split into groups, and each pair of
 groups is compared in a task of its own.  What leaves a task is a count of links and
@@ -25,33 +27,47 @@ from pyspark.sql import functions as F
 from tillwise.operators.graph import connected_components
 from tillwise.session import checkpoint_dir
 
-TABLES = 16
-HASHES = 8
+MIN_HASHES = 8
+MAX_MISS = 2e-5
 WIDTH = 2.0
 GROUP = 512
 
 
-def miss_probability(cosine: float, tables: int = TABLES, hashes: int = HASHES, width: float = WIDTH) -> float:
-    """Chance that two vectors of this cosine share no bucket."""
+def same_step(cosine: float, width: float = WIDTH) -> float:
+    """Chance that one projection puts two vectors of this cosine in the same step."""
     distance = math.sqrt(max(2 - 2 * cosine, 1e-18))
     r = width / distance
     outside = math.erfc(r / math.sqrt(2)) / 2
-    same = 1 - 2 * outside - 2 / (math.sqrt(2 * math.pi) * r) * (1 - math.exp(-r * r / 2))
-    return (1 - same**hashes) ** tables
+    return 1 - 2 * outside - 2 / (math.sqrt(2 * math.pi) * r) * (1 - math.exp(-r * r / 2))
+
+
+def miss_probability(cosine: float, tables: int, hashes: int) -> float:
+    """Chance that two vectors of this cosine share no bucket."""
+    return (1 - same_step(cosine) ** hashes) ** tables
+
+
+def plan_tables(vectors: int, min_cosine: float) -> tuple[int, int]:
+    """Number of tables, and of projections in each, for so many vectors of one label.
+
+    A bucket holds about ``GROUP`` unrelated vectors at most, and a pair at
+    ``min_cosine`` is missed with a probability of at most ``MAX_MISS``.
+    """
+    wanted = math.log(max(vectors / GROUP, 1)) / -math.log(same_step(0.0))
+    hashes = max(MIN_HASHES, math.ceil(wanted))
+    return math.ceil(math.log(MAX_MISS) / math.log1p(-min(same_step(min_cosine) ** hashes, 1 - 1e-9))), hashes
 
 
-def bucket_keys(unit: np.ndarray, seed: int = 7) -> np.ndarray:
+def bucket_keys(unit: np.ndarray, tables: int, hashes: int, seed: int = 7) -> np.ndarray:
     """The bucket of a vector of length 1 in each table, as a hash of its steps."""
-    directions, offsets, mix = _directions(len(unit), seed)
+    directions, offsets, mix = _directions(len(unit), tables * hashes, seed)
     steps = np.floor(unit @ directions / WIDTH + offsets).astype(np.int64)
-    keys = (steps * mix).reshape(TABLES, HASHES).sum(axis=1)
+    keys = (steps * mix).reshape(tables, hashes).sum(axis=1)
     return (keys ^ (keys >> 31)).astype(np.int32)
 
 
 @lru_cache(maxsize=8)
-def _directions(dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _directions(dimensions: int, n: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random = np.random.default_rng([seed, dimensions])
-    n = TABLES * HASHES
     return random.standard_normal((dimensions, n)), random.random(n), random.integers(1, 1 << 62, n) | 1
 
 
@@ -82,12 +98,12 @@ def compare_group(ids: np.ndarray, copies: np.ndarray, side: np.ndarray, table:
     return np.bincount(a, copies[b], len(ids)).astype(np.int64), least
 
 
-def _buckets(vectors: DataFrame) -> DataFrame:
+def _buckets(vectors: DataFrame, tables: int, hashes: int) -> DataFrame:
     """A row for each vector and table: ``table`` and ``key`` beside the columns of ``vectors``, of which ``vector`` is the last."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [bucket_keys(_unit(v)).tolist() for v in batch.column(batch.num_columns - 1)]
+            keys = [bucket_keys(_unit(v), tables, hashes).tolist() for v in batch.column(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int32()))], names=[*batch.schema.names, "keys"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
@@ -166,7 +182,9 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     rows = rows.select("id", "label", "sound", "vector", F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2"))
     distinct = (rows.filter("sound").groupBy("label", "h1", "h2")
                 .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")).checkpoint())
-    found = _compare(_buckets(distinct.select("rep", "copies", "label", F.size("vector").alias("dimensions"), "vector")), min_cosine).checkpoint()
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    buckets = _buckets(distinct.select("rep", "copies", "label", F.size("vector").alias("dimensions"), "vector"), *plan_tables(largest, min_cosine))
+    found = _compare(buckets, min_cosine).checkpoint()
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("rep", "least")).withColumnsRenamed({"node": "rep"})
     known = (distinct.select("label", "h1", "h2", "rep", "copies").join(links, "rep", "left").join(groups, "rep", "left")
