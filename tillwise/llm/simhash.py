@@ -126,14 +126,18 @@ def links(prints: DataFrame, max_distance: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by key.  The last key of a batch may go on in the next.
-        key, value = np.array([], np.int64), np.array([], np.uint64)
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            key = np.concatenate([key, batch.column(0).to_numpy()])
-            value = np.concatenate([value, batch.column(1).to_numpy().view(np.uint64)])
+            key, value = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
             cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            yield _compare_groups(key[:cut], value[:cut], max_distance)
-            key, value = key[cut:], value[cut:]
-        yield _compare_groups(key, value, max_distance)
+            if cut or (waiting and len(key) and waiting[-1][0][-1] != key[0]):
+                waiting.append((key[:cut], value[:cut]))
+                yield _compare_groups(*map(np.concatenate, zip(*waiting)), max_distance)
+                waiting = []
+            if cut < len(key):
+                waiting.append((key[cut:], value[cut:]))
+        if waiting:
+            yield _compare_groups(*map(np.concatenate, zip(*waiting)), max_distance)
 
     keyed = index_variants(prints, max_distance).repartition("key").sortWithinPartitions("key")
     return keyed.mapInArrow(compare, "a bigint, b bigint").distinct()
