@@ -2,6 +2,8 @@
 
 For each host, the pages containing a line are divided by all pages of the
 host.  Lines above a ratio are navigation, notices and banners, and go.
+The fewer letters a line has, the likelier it repeats by chance, as the lines of program code do, so the
+ratio that it must exceed is the higher.
 Exact and near copies of a page count as one page, so a document that was
 copied often keeps its lines, however many copies there are.
 """
@@ -22,6 +24,10 @@ MAX_BROADCAST_HOSTS = 100_000
 MAX_BROADCAST_PRINTS = 1_000_000
 # Fingerprints that differ in so many bits at most belong to copies.
 COPY_DISTANCE = 4
+# Lines of so many letters and more don't repeat by chance.
+FULL_LETTERS = 100
+# The lowest bits of a line's key hold its letters, up to FULL_LETTERS.
+LETTER_BITS = 127
 
 
 def _lines(text: Column) -> Column:
@@ -29,13 +35,26 @@ def _lines(text: Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line)).bitwiseAND(~LETTER_BITS)
+
+
+def _key_with_letters(line: Column) -> Column:
+    letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
+    return _key(line).bitwiseOR(F.least(letters, F.lit(FULL_LETTERS)).cast("bigint"))
+
+
+def needed_ratio(letters: Column, max_ratio: float) -> Column:
+    """Share of a host's pages that a line of so many letters must exceed: 1 without letters, ``max_ratio`` from ``FULL_LETTERS`` on.
+
+    In between, each letter lowers it by the same factor.
+    """
+    return F.pow(F.lit(max_ratio), letters / FULL_LETTERS)
 
 
 def distinct_pages(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``host``, ``copies`` (the group of near copies) and ``keys`` (hashes of the lines) of each page that differs in them."""
+    """``host``, ``copies`` (the group of near copies) and ``keys`` (hashes and letters of the lines) of each page that differs in them."""
     checkpoint_dir(docs.sparkSession)
-    keys = F.array_distinct(F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), _key))
+    keys = F.array_distinct(F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), _key_with_letters))
     pages = docs.select(F.struct(F.col(host_col).alias("host"), keys.alias("keys")).alias("page"), F.col(text_col).alias("text"))
     pages = fingerprints(pages, "page", "text").select("page.*", "simhash").distinct().checkpoint()
     groups = bounded_broadcast(connected_components(links(pages.select("simhash").distinct(), COPY_DISTANCE)), MAX_BROADCAST_PRINTS)
@@ -48,8 +67,9 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
     """Boilerplate of each host: ``host``, ``line_key``, ``pages`` with the line, ``ratio``.
 
     A line counts once for each page, without the spaces around it; blank lines
-    don't count, and all near copies of a page are one page.  It is boilerplate if more than ``max_ratio`` of the host's
-    pages, and at least ``min_pages`` of them, contain it.  Pages without a host
+    don't count, and all near copies of a page are one page.  It is boilerplate if a larger share of the host's
+    pages than ``needed_ratio`` contains it, and at least ``min_pages`` of them do: on a smaller host all
+    pages, if it has three or more.  Lines without a letter always stay.  Pages without a host
     form one group.  Counts are combined before the shuffle, so a host or
     a line with a large share of the corpus is no hot spot.
     """
@@ -57,11 +77,13 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
     totals = pages.select("host", "copies").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     lines = (pages.select("host", "copies", F.explode("keys").alias("line_key")).distinct()
              .groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("pages"))
-             .filter(F.col("pages") >= min_pages))
+             .filter(F.col("pages") >= min(min_pages, 3)))
     totals = bounded_broadcast(totals.withColumnRenamed("host", "_host"), MAX_BROADCAST_HOSTS)
     return (lines.join(totals, F.col("host").eqNullSafe(F.col("_host")))
             .withColumn("ratio", F.col("pages") / F.col("host_pages"))
-            .filter(F.col("ratio") > max_ratio).select("host", "line_key", "pages", "ratio"))
+            .filter(F.col("pages") >= F.least(F.lit(min_pages), F.col("host_pages")))
+            .filter(F.col("ratio") > needed_ratio(F.col("line_key").bitwiseAND(LETTER_BITS), max_ratio))
+            .select("host", F.col("line_key").bitwiseAND(~LETTER_BITS).alias("line_key"), "pages", "ratio"))
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text",
@@ -81,7 +103,9 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(f"`{host_col}`").alias("host"), F.col(f"`{text_col}`").alias("text"))
     rows = rows.join(by_host, F.col("host").eqNullSafe(F.col("of_host")), "left")
     lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("unwanted"), _key(x)))
+    # The few unwanted keys that the page has are found once, then each line is compared with those alone.
+    present = F.array_intersect(F.transform(lines, _key), F.col("unwanted"))
+    kept = F.transform(F.array(present), lambda found: F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(found, _key(x))))[0]
     rows = rows.withColumn("kept", F.when(F.col("unwanted").isNotNull(), kept))
     rows = rows.withColumn("dropped", F.when(F.col("kept").isNull(), 0).otherwise(F.size(lines) - F.size("kept")))
     text = F.when(F.col("dropped") > 0, F.array_join("kept", "\n")).otherwise(F.col("text"))
