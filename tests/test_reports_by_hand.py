@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.plans import catalogue, changes, identity, org, profiles, purchases, shoppers, stock, web
+from tillwise.plans import catalogue, changes, identity, org, profiles, purchases, search, shoppers, stock, web
 from tillwise.sources.schemas import SCHEMAS
 
 
@@ -147,3 +147,37 @@ def test_people_behind_visitors_and_accounts(spark):
     assert run(spark, identity.visitor_identity_graph, web_hits=hits, shoppers=shoppers) == sorted([
         *(("shopper", i, *person) for i in ("10", "20", "9")), *(("visitor", v, *person) for v in "ab"), ("visitor", "c", None, 1, 0), ("visitor", "A", None, 1, 0),
         ("visitor", "d", 50, 1, 1), ("shopper", "50", 50, 1, 1), *(("shopper", str(i), i, 0, 1) for i in (30, 31, 40))], key=str)
+
+
+def test_goods_missing_between_counts(spark):
+    def count(time, on_hand, product=1):
+        return dict(store_id=1, product_id=product, counted_at=time, count_date=time[:10], on_hand=on_hand)
+
+    def sale(i, time, quantity, status="completed"):
+        return (dict(purchase_id=i, store_id=1, purchased_at=time, updated_at=time, status=status, channel="store", currency="USD"),
+                dict(purchase_id=i, line_no=1, product_id=1, quantity=quantity, unit_price=1))
+
+    sales = [sale(1, "2024-01-01 08:00:00", 1),                      # at the first count: before the gap
+             sale(2, "2024-01-02 08:00:00", 3),                      # at the second count: within it
+             sale(3, "2024-01-01 12:00:00", 5, "cancelled"), sale(4, "2024-01-02 12:00:00", -2)]
+    counts = [count("2024-01-01 08:00:00", 10), count("2024-01-02 08:00:00", 5), count("2024-01-02 10:00:00", None),
+              count("2024-01-03 08:00:00", 6), count("2024-01-04 08:00:00", 9), count("2024-01-01 08:00:00", 4, 2), count("2024-01-02 08:00:00", 3, 2)]
+    found = run(spark, stock.stock_shrinkage_audit, stock_counts=counts + counts[:1], purchases=[p for p, _ in sales],
+                purchase_lines=[line for _, line in sales + sales[1:2]], products=[dict(product_id=1, unit_cost="2.50")])
+    assert [(*r[1:8], r[8] and float(r[8])) for r in found] == [
+        (1, t("2024-01-01 08:00:00"), t("2024-01-02 08:00:00"), 3, 7, 5, 2, 5.0),
+        (1, t("2024-01-02 08:00:00"), t("2024-01-03 08:00:00"), -2, 7, 6, 1, 2.5),
+        (2, t("2024-01-01 08:00:00"), t("2024-01-02 08:00:00"), 0, 4, 3, 1, None)]
+
+
+def test_what_searches_lead_to(spark):
+    def hit(i, visitor, time, kind, term=None, path="/"):
+        return dict(hit_id=i, visitor_id=visitor, event_time=f"2024-01-01 {time}", event_type=kind, search_term=term, url=f"https://shop.example{path}")
+
+    hits = [hit(1, "a", "10:50:00", "search", " Red  Shoes"), hit(2, "a", "11:05:00", "page_view", path="/p/7?x=1"), hit(3, "a", "11:20:00", "purchase"),
+            hit(4, "a", "11:20:01", "add_to_cart"),                  # a second too late
+            hit(5, "b", "10:00:00", "search", "red shoes"), hit(6, "b", "10:00:00", "search"), hit(7, "b", "10:01:00", "page_view", path="/p/7"),
+            hit(8, "c", "10:00:00", "search", "red shoes"), hit(9, "c", "10:00:00", "page_view", path="/p/5"), hit(10, "c", "10:02:00", "page_view", path="/p/5"),
+            hit(11, "d", "10:00:00", "search", "hat"), hit(12, "d", "10:01:00", "page_view", path="/p/99"), hit(13, "d", "10:02:00", "page_view", path="/p/07")]
+    assert run(spark, search.search_outcomes, web_hits=hits + hits[:3], products=[dict(product_id=5), dict(product_id=7)]) == [
+        ("hat", 1, 0, 0, 0, 0, None), ("red shoes", 3, 2, 0, 1, 1, 5)]

@@ -1,15 +1,19 @@
-"""Search terms of the web shop: probable misspellings."""
+"""Search terms of the web shop: probable misspellings, and what searches lead to."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import text_key
+from tillwise.functions.text import empty_to_null, text_key
+from tillwise.functions.time import micros
+from tillwise.functions.web import url_path
+from tillwise.operators.sizing import bounded_broadcast
 from tillwise.plans.web import HITS_SQL, distinct_hits
 from tillwise.session import checkpoint_dir
 from tillwise.sources.tables import Tables
 
+HOUR = 3_600_000_000  # microseconds
 MAX_CHANGES = 2
 # Above this length a term's parts are its keys, since it has too many variants with two characters less.
 LONG = 32
@@ -96,3 +100,57 @@ p AS (SELECT a.term, b.term AS suggestion, CAST(levenshtein(a.term, b.term) AS I
 SELECT * FROM p WHERE distance <= CASE WHEN length(term) <= 2 THEN 0 WHEN length(term) <= 5 THEN 1 ELSE 2 END
 QUALIFY row_number() OVER (PARTITION BY term ORDER BY distance, suggestion_searches DESC, suggestion) = 1
 """
+
+
+def search_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What visitors do in the half hour after searching for each term, up to their next search.
+
+    A search matters for half an hour, so it is looked for in the visitor's hits of the same
+    hour and in the last search of the hour before.  No task holds more than one hour of a visitor.
+    """
+    t = Tables(spark, base_dir)
+    path = url_path("url")
+    hits = distinct_hits(t.web_hits).select(
+        "visitor_id", "hit_id", "event_type", micros("event_time").alias("at"), empty_to_null(text_key("search_term")).alias("term"),
+        F.when((F.col("event_type") == "page_view") & path.startswith("/p/"), F.substring(path, 4, 100)).alias("page"))
+    products = bounded_broadcast(t.products.select("product_id", F.col("product_id").cast("string").alias("_page")), 1_000_000)
+    hits = hits.join(products, F.col("page") == F.col("_page"), "left").withColumn("hour", F.floor(F.col("at") / HOUR))
+    search = F.when(F.col("event_type") == "search", F.struct("at", "hit_id", "term"))
+    so_far = Window.partitionBy("visitor_id", "hour").orderBy("at", "hit_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = hits.groupBy(F.col("visitor_id").alias("_visitor"), (F.col("hour") + 1).alias("_hour")).agg(F.max(search).alias("earlier")).filter("earlier IS NOT NULL")
+    steps = (hits.withColumn("recent", F.last(search, ignorenulls=True).over(so_far))
+             .join(last, (F.col("visitor_id") == F.col("_visitor")) & (F.col("hour") == F.col("_hour")), "left")
+             .withColumn("search", F.coalesce("recent", "earlier"))
+             .filter(F.col("search.term").isNotNull() & (F.col("at") - F.col("search.at") <= HOUR // 2)))
+    steps = steps.select("search.term", F.col("search.hit_id").alias("search_id"), "event_type", "product_id")
+
+    def happened(condition: Column) -> Column:
+        return F.coalesce(F.bool_or(condition), F.lit(False))
+
+    by_search = steps.groupBy("term", "search_id").agg(
+        happened(F.col("product_id").isNotNull()).alias("opened"), happened(F.col("event_type") == "add_to_cart").alias("carted"),
+        happened(F.col("event_type") == "purchase").alias("bought"), (F.count(F.lit(1)) == 1).alias("dead_end"))  # the search alone
+    totals = by_search.groupBy("term").agg(F.count(F.lit(1)).alias("searches"), F.count_if("opened").alias("opened"), F.count_if("carted").alias("carted"),
+                                           F.count_if("bought").alias("bought"), F.count_if("dead_end").alias("dead_ends"))
+    viewed = steps.filter("product_id IS NOT NULL").select("term", "search_id", "product_id").distinct().groupBy("term", "product_id").count()
+    top = viewed.groupBy(F.col("term").alias("_term")).agg(F.max_by("product_id", F.struct("count", -F.col("product_id"))).alias("top_product_id"))
+    return totals.join(top, F.col("term") == F.col("_term"), "left").drop("_term")
+
+
+SEARCH_OUTCOMES_SQL = "WITH " + HITS_SQL + """,
+h AS (SELECT h.*, nullif(lower(trim(regexp_replace(search_term, '\\s+', ' ', 'g'))), '') AS term, p.product_id AS viewed
+      FROM hits h LEFT JOIN products p ON event_type = 'page_view' AND '/p/' || p.product_id =
+           regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1)),
+n AS (SELECT *, count(*) FILTER (WHERE event_type = 'search') OVER (PARTITION BY visitor_id ORDER BY event_time, hit_id) AS no FROM h),
+s AS (SELECT s.term, s.hit_id AS search_id, f.event_type, f.viewed
+      FROM n s LEFT JOIN n f ON f.visitor_id = s.visitor_id AND f.no = s.no AND f.event_type <> 'search'
+                            AND f.event_time <= s.event_time + INTERVAL 30 MINUTE
+      WHERE s.event_type = 'search' AND s.term IS NOT NULL),
+v AS (SELECT term, viewed, count(DISTINCT search_id) AS n FROM s WHERE viewed IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT DISTINCT ON (term) term, viewed FROM v ORDER BY term, n DESC, viewed)
+SELECT s.term, count(DISTINCT search_id) AS searches, count(DISTINCT search_id) FILTER (WHERE s.viewed IS NOT NULL) AS opened,
+       count(DISTINCT search_id) FILTER (WHERE event_type = 'add_to_cart') AS carted,
+       count(DISTINCT search_id) FILTER (WHERE event_type = 'purchase') AS bought,
+       count(DISTINCT search_id) FILTER (WHERE event_type IS NULL) AS dead_ends, any_value(t.viewed) AS top_product_id
+FROM s LEFT JOIN t USING (term) GROUP BY s.term
+"""

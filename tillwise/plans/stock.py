@@ -196,3 +196,41 @@ b AS (SELECT m.product_id, store_id, valid_from AS markdown_from, out_from, grea
       FROM m JOIN o USING (product_id), l WHERE price < before * 0.9)
 SELECT *, (epoch_us(overlap_to) - epoch_us(overlap_from)) / 3.6e9 AS hours FROM b WHERE overlap_from < overlap_to
 """
+
+
+def stock_shrinkage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goods that vanished between two neighbouring counts of a store without being sold, with their cost.
+
+    Counts and sold units go into one series for each store and product, a row for each moment, so
+    both tables are summed before the shuffle and no count is compared with single sales.
+    """
+    t = Tables(spark, base_dir)
+    none = F.lit(None)
+    counts = t.stock_counts.filter("on_hand IS NOT NULL").select(*SERIES, F.col("counted_at").alias("at"), "on_hand", none.cast("bigint").alias("units"))
+    sales = kept_lines(t).filter("store_id IS NOT NULL").select(*SERIES, F.col("purchased_at").alias("at"), none.cast("int").alias("on_hand"),
+                                                                F.col("quantity").cast("bigint").alias("units"))
+    moments = counts.unionByName(sales).groupBy(*SERIES, "at").agg(F.max("on_hand").alias("on_hand"), F.sum("units").alias("units"))
+    by_time = Window.partitionBy(*SERIES).orderBy("at")
+    total = F.coalesce(F.sum("units").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    levels = moments.withColumn("total", total).filter("on_hand IS NOT NULL")
+    pairs = levels.select(*SERIES, F.lag("at").over(by_time).alias("from_at"), F.col("at").alias("counted_at"),
+                          (F.col("total") - F.lag("total").over(by_time)).alias("sold"), F.lag("on_hand").over(by_time).alias("before"), "on_hand")
+    pairs = pairs.withColumn("expected", F.col("before") - F.col("sold")).withColumn("missing", F.col("expected") - F.col("on_hand"))
+    costs = bounded_broadcast(t.products.select(F.col("product_id").alias("_product"), F.col("unit_cost").cast("decimal(12,2)").alias("unit_cost")), 1_000_000)
+    found = pairs.filter("missing > 0").join(costs, F.col("product_id") == F.col("_product"), "left")
+    return found.select(*SERIES, "from_at", "counted_at", "sold", "expected", "on_hand", "missing",
+                        (F.col("missing") * F.col("unit_cost")).cast("decimal(24,2)").alias("missing_cost"))
+
+
+STOCK_SHRINKAGE_AUDIT_SQL = "WITH " + SALES_LINES_SQL + """,
+c AS (SELECT store_id, product_id, counted_at, on_hand, lag(counted_at) OVER w AS from_at, lag(on_hand) OVER w AS before
+      FROM (SELECT DISTINCT store_id, product_id, counted_at, on_hand FROM stock_counts WHERE on_hand IS NOT NULL)
+      WINDOW w AS (PARTITION BY store_id, product_id ORDER BY counted_at)),
+s AS (SELECT c.store_id, c.product_id, from_at, counted_at, before, on_hand, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS sold
+      FROM c LEFT JOIN kept_lines k ON k.store_id = c.store_id AND k.product_id = c.product_id
+                                   AND k.purchased_at > from_at AND k.purchased_at <= counted_at
+      WHERE from_at IS NOT NULL GROUP BY ALL)
+SELECT s.store_id, s.product_id, from_at, counted_at, sold, before - sold AS expected, on_hand, before - sold - on_hand AS missing,
+       CAST((before - sold - on_hand) * CAST(unit_cost AS DECIMAL(12,2)) AS DECIMAL(24,2)) AS missing_cost
+FROM s LEFT JOIN products USING (product_id) WHERE before - sold - on_hand > 0
+"""
