@@ -11,7 +11,7 @@ import pytest
 from tests.oracle import duckdb_rows
 from tillwise.functions.time import from_micros, micros
 from tillwise.operators.graph import connected_components
-from tillwise.plans import loyalty, pages, reach, search, stock, trends
+from tillwise.plans import loyalty, pages, quality, reach, search, stock, trends
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.sinks import write_table
 
@@ -47,6 +47,15 @@ def followers(histories, sequence):
     return sum(map(follows, histories))
 
 
+def test_profile_counts_each_column_by_itself(spark, capsys):
+    """Rows aren't multiplied by the columns, and an empty table has its rows too."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "A")], "n int, t string")
+    found = quality.profile_tables({"full": rows, "none": rows.limit(0)})
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [("full", "n", 4, 1, 2, 1), ("full", "t", 4, 1, 2, 1), ("none", "n", 0, 0, 0, 0), ("none", "t", 0, 0, 0, 0)]
+
+
 def test_sequences_equal_full_enumeration(spark):
     rng = np.random.default_rng(2)
     histories = [[set(rng.choice(list("abc"), rng.integers(1, 3))) for _ in range(rng.integers(1, 7))] for _ in range(40)]

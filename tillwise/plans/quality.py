@@ -1,9 +1,8 @@
 """Column profiles of every raw table and checks of the references between them.
 
-One aggregation per table computes every column's null and distinct counts
-together (Spark plans the many distinct counts as one expanded, two-level
-aggregation, combined map-side); a second aggregation counts distinct whole
-rows.  The per-table result is one row, unpivoted into one row per column.
+Each column's values are counted by themselves, so a task holds the distinct
+values of one column at a time, and the scan reads that column only.  Whole
+rows are counted likewise to find the repeated ones.
 """
 
 from __future__ import annotations
@@ -20,28 +19,33 @@ PROFILED_TABLES = ["stores", "staff", "products", "product_prices", "fx_rates",
                    "purchases", "purchase_lines", "refunds", "stock_counts", "web_hits"]
 
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    one = stats.crossJoin(distinct_rows)
-    per_col = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("nn"),
-                                 F.col(f"_d{i}").alias("d")) for i, c in enumerate(cols)])
-    rows = one.select("_rows", "_distinct_rows", F.explode(per_col).alias("p"))
-    return rows.select(F.lit(table_name).alias("table_name"), F.col("p.column_name").alias("column_name"),
-                       F.col("_rows").alias("rows"), (F.col("_rows") - F.col("p.nn")).alias("nulls"),
-                       F.col("p.d").alias("distinct_values"),
-                       (F.col("_rows") - F.col("_distinct_rows")).alias("duplicate_rows"))
+PARTS = ["rows", "nulls", "distinct_values", "duplicate_rows"]
+
+
+def column_counts(df: DataFrame, table_name: str) -> list[DataFrame]:
+    """Parts of the profile of a table, to be summed by ``table_name`` and ``column_name``."""
+    def part(counted: DataFrame, column: Column, **counts: Column) -> DataFrame:
+        return counted.select(F.lit(table_name).alias("table_name"), column.alias("column_name"),
+                           *[counts.get(name, F.lit(0)).cast("bigint").alias(name) for name in PARTS])
+
+    n, value = F.col("_n"), F.col("_value")
+    parts = [part(df.select(F.col(c).alias("_value")).groupBy("_value").agg(F.count(F.lit(1)).alias("_n")), F.lit(c),
+                  rows=n, nulls=F.when(value.isNull(), n).otherwise(0), distinct_values=value.isNotNull()) for c in df.columns]
+    # One row for each column, also of an empty table.
+    repeated = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(F.coalesce(F.sum(n - 1), F.lit(0)).alias("_n"))
+    return [*parts, part(repeated.withColumn("_value", F.explode(F.array(*map(F.lit, df.columns)))), value, duplicate_rows=n)]
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values and repeated rows of every column of ``tables``."""
+    parts = [part for name, df in tables.items() for part in column_counts(df, name)]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(*[F.sum(name).alias(name) for name in PARTS])
 
 
 def data_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and repeated rows of every column of every raw table."""
     t = Tables(spark, base_dir)
-    return reduce(DataFrame.unionByName, [profile_table(getattr(t, name), name) for name in PROFILED_TABLES])
+    return profile_tables({name: getattr(t, name) for name in PROFILED_TABLES})
 
 
 def _profile_sql(name: str) -> str:
