@@ -71,6 +71,25 @@ def test_sequences_equal_full_enumeration(spark):
     assert found == want and max(map(len, want)) == 3
 
 
+def test_followers_of_each_sequence_in_one_pass():
+    """Owner 0 has item 0, then both, then 0; owner 1 has item 1, then 0."""
+    steps = np.array([(0, 1, 0), (0, 2, 0), (0, 2, 1), (0, 3, 0), (1, 1, 1), (1, 2, 0)]).T
+    pairs = np.array([(0, 0), (0, 1), (1, 0), (1, 1)])
+    assert loyalty.followers(*steps, [pairs]).tolist() == [1, 1, 2, 0]
+    assert loyalty.followers(*steps, [pairs, np.array([(0, 0), (1, 0), (2, 0)])]).tolist() == [1, 1, 0]
+
+
+def test_sequences_of_owners_that_span_batches(spark):
+    rng, name = np.random.default_rng(3), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    steps = spark.createDataFrame([(int(rng.integers(9)), int(rng.integers(30)), str(rng.choice(list("abcd")))) for _ in range(300)], "owner int, at int, item string")
+    found, before = [], spark.conf.get(name)
+    for rows in (before, "7"):
+        spark.conf.set(name, rows)
+        found.append(sorted(map(str, loyalty.frequent_sequences(steps.filter("at < 14"), 0.5).collect())))
+    spark.conf.set(name, before)
+    assert found[0] == found[1] and len(found[0]) > 5
+
+
 def exact_scores(views, steps):
     names = sorted(views)
     place, n = {p: i for i, p in enumerate(names)}, len(names)

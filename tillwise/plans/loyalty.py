@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tillwise.functions.text import empty_to_null, lower_trim
 from tillwise.operators.sequence import previous_in_order
@@ -56,8 +63,64 @@ SELECT tier, CAST(days AS INTEGER) AS days, at_risk, returned,
 FROM r WHERE returned > 0
 """
 
-# A sequence's number and its next item take some tens of bytes.
-MAX_BROADCAST_SEQUENCES = 1_000_000
+PAIRS = 1_000_000  # owners times sequences that are looked at together
+
+
+def followers(owner: np.ndarray, place: np.ndarray, item: np.ndarray, rounds: list[np.ndarray]) -> np.ndarray:
+    """How many owners follow each sequence of the last of ``rounds``.
+
+    A round's sequences are rows of a number in the round before and the item that comes next; in the first round, numbers are items.
+    For each owner only the earliest place at which a sequence can be completed is kept, which leaves the most room for the next item.
+    """
+    items, places = int(item.max()) + 1, int(place.max()) + 2
+    steps = np.sort((owner * items + item) * places + place)
+    series = steps // places
+    first = np.flatnonzero(np.diff(series, prepend=-1))
+    who, number, reached = series[first] // items, series[first] % items, steps[first] % places
+    for sequences in rounds:
+        # The sequences are sorted by the number that they continue.
+        start, stop = (np.searchsorted(sequences[:, 0], number, side) for side in ("left", "right"))
+        size = stop - start
+        longer = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        who, wanted = np.repeat(who, size), sequences[longer, 1]
+        wanted = np.where(wanted < items, who * items + wanted, -1)
+        at = np.minimum(np.searchsorted(steps, wanted * places + np.repeat(reached, size) + 1), len(steps) - 1)
+        found = (series[at] == wanted) & (steps[at] % places > np.repeat(reached, size))
+        who, number, reached = who[found], longer[found], steps[at[found]] % places
+    return np.bincount(number, minlength=len(rounds[-1]))
+
+
+def count_followers(steps: DataFrame, rounds: list[np.ndarray]) -> np.ndarray:
+    """``followers`` over all ``steps`` (``owner``, ``place``, ``number`` of the item), which have an owner's rows together."""
+    most = max(1, PAIRS // max(map(len, rounds)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rest = np.zeros(len(rounds[-1]), np.int64), []
+
+        def add(table: pa.Table, starts: np.ndarray) -> None:
+            for i in range(0, len(starts) - 1, most):
+                own = starts[i:i + most + 1]
+                part = table.slice(own[0], own[-1] - own[0])
+                total[:] += followers(np.repeat(np.arange(len(own) - 1), np.diff(own)), *(part[c].to_numpy().astype(np.int64) for c in ("place", "number")), rounds)
+
+        for batch in batches:
+            rest.append(batch)
+            if batch.num_rows and batch["owner"][-1] != rest[0]["owner"][0]:
+                table = pa.Table.from_batches(rest).combine_chunks()
+                owners = table["owner"]
+                starts = np.append(0, np.flatnonzero(pc.not_equal(owners[1:], owners[:-1]).to_numpy()) + 1)
+                add(table, starts)
+                rest = table.slice(starts[-1]).to_batches()  # the last owner may go on
+        if rest:
+            table = pa.Table.from_batches(rest)
+            add(table, np.array([0, table.num_rows]))
+        yield pa.record_batch([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["sequence", "owners"])
+
+    found = steps.mapInArrow(count, "sequence bigint, owners bigint").groupBy("sequence").agg(F.sum("owners").alias("owners")).collect()
+    total = np.zeros(len(rounds[-1]), np.int64)
+    for r in found:
+        total[r["sequence"]] = r["owners"]
+    return total
 
 
 def frequent_sequences(steps: DataFrame, min_support: float) -> DataFrame:
@@ -66,42 +129,36 @@ def frequent_sequences(steps: DataFrame, min_support: float) -> DataFrame:
     ``steps`` has ``owner``, ``at`` and ``item``; items at one time are in no order.  Returned are ``items`` (an array),
     ``owners`` who follow it, ``support`` and ``confidence``, the share of those who follow all but the last item.
 
-    Sequences grow by one item a round.  For each owner only the earliest time at which a sequence can be completed is
-    kept, which leaves the most room for the next item, so an owner's steps are never collected.
+    Sequences grow by one item a round.  The steps are dealt out by owner once; each round passes over them and returns
+    counts only.  The frequent sequences, whose number doesn't grow with the owners, are kept by the driver.
     """
-    checkpoint_dir(steps.sparkSession)
-    steps = steps.select("owner", "at", "item").distinct().checkpoint()
+    spark = steps.sparkSession
+    checkpoint_dir(spark)
+    kind = steps.schema["item"].dataType
+    steps = steps.select("owner", "at", "item").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "owner").distinct().checkpoint()
     owners = steps.select("owner").distinct().count()
+    single = steps.groupBy("item").agg(F.count_distinct("owner").alias("owners")).filter(F.col("owners") >= min_support * owners).collect()
+    numbers = spark.createDataFrame([(r["item"], i) for i, r in enumerate(single)], StructType([StructField("item", kind), StructField("number", LongType())]))
+    place = F.dense_rank().over(Window.partitionBy("owner").orderBy("at")).alias("place")
+    steps = steps.join(F.broadcast(numbers), "item").select("owner", place, "number").checkpoint()
 
-    def frequent(reached: DataFrame, *key: str) -> DataFrame:
-        count = reached.groupBy(*key).agg(F.count(F.lit(1)).alias("owners")).filter(F.col("owners") >= min_support * owners)
-        return count.withColumn("number", F.monotonically_increasing_id()).checkpoint()
-
-    reached = steps.groupBy("owner", "item").agg(F.min("at").alias("reached")).checkpoint()
-    known = frequent(reached, "item")
-    reached = reached.join(F.broadcast(known.select("item", "number")), "item").select("owner", "number", "reached")
-    known, found = known.select("number", F.array("item").alias("items"), "owners"), []
-    while True:
+    known, rounds, found = {(i,): (i, r["owners"]) for i, r in enumerate(single)}, [], []
+    while known:
         # Only what ends in a frequent sequence too can be frequent.
-        last = known.select(F.expr("slice(items, 1, size(items) - 1)").alias("inner"), F.element_at("items", -1).alias("item"))
-        longer = known.withColumn("inner", F.expr("slice(items, 2, size(items) - 1)")).join(last, "inner").select("number", "item")
-        wanted = reached.join(bounded_broadcast(longer, MAX_BROADCAST_SEQUENCES), "number")
-        later = steps.select(F.col("owner").alias("_owner"), F.col("item").alias("_item"), "at")
-        reached = (wanted.join(later, (F.col("owner") == F.col("_owner")) & (F.col("item") == F.col("_item")) & (F.col("at") > F.col("reached")))
-                   .groupBy("owner", "number", "item").agg(F.min("at").alias("reached")).checkpoint())
-        count = frequent(reached.withColumnRenamed("number", "base"), "base", "item")
-        base = known.select(F.col("number").alias("base"), "items", F.col("owners").alias("followed"))
-        new = count.join(base, "base").withColumn("items", F.concat("items", F.array("item")))
-        found.append(new.select("items", "owners", (F.col("owners") / owners).alias("support"), (F.col("owners") / F.col("followed")).alias("confidence")))
-        if count.isEmpty():
+        following = defaultdict(list)
+        for sequence in known:
+            following[sequence[:-1]].append(sequence[-1])
+        longer = [(number, sequence, item) for sequence, (number, _) in known.items() for item in sorted(following[sequence[1:]])]
+        if not longer:
             break
-        known = new.select("number", "items", "owners").checkpoint()
-        numbers = bounded_broadcast(count.select(F.col("base").alias("number"), "item", F.col("number").alias("next")), MAX_BROADCAST_SEQUENCES)
-        reached = reached.join(numbers, ["number", "item"]).select("owner", F.col("next").alias("number"), "reached")
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        longer.sort()
+        counts = count_followers(steps, [*rounds, np.array([(number, item) for number, _, item in longer])])
+        kept = [(*x, int(n)) for x, n in zip(longer, counts) if n >= max(min_support * owners, 1)]
+        found += [([single[i]["item"] for i in (*sequence, item)], n, n / owners, n / known[sequence][1]) for _, sequence, item, n in kept]
+        rounds.append(np.array([(number, item) for number, _, item, _ in kept]))
+        known = {(*sequence, item): (i, n) for i, (_, sequence, item, n) in enumerate(kept)}
+    return spark.createDataFrame(found, StructType([StructField("items", ArrayType(kind)), StructField("owners", LongType()),
+                                                    StructField("support", DoubleType()), StructField("confidence", DoubleType())]))
 
 
 def category_sequences(spark: SparkSession, base_dir: str, min_support: float = 0.1) -> DataFrame:
